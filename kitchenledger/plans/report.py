@@ -700,3 +700,34 @@ def approx_top_restaurants(t: Tables, min_share: float = 0.01) -> DataFrame:
     total = t.orders.agg(F.count(F.lit(1)).alias("n"))
     counts = t.orders.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("approx_count"))
     return counts.where(F.col("approx_count") >= F.lit(min_share) * total.scalar())
+
+
+def report(t: Tables) -> dict[str, DataFrame]:
+    """Every order and rating report over one snapshot of the tables (lazy DataFrames)."""
+    return {
+        "daily_orders": daily_orders(t), "order_totals": order_totals(t),
+        "top_restaurants": top_restaurants(t), "worst_restaurants": worst_restaurants(t),
+        "platform_stats": platform_stats(t), "order_outliers": order_outliers(t),
+        "hourly_pattern": hourly_pattern(t), "problem_restaurants": problem_restaurants(t),
+        "rating_summary": rating_summary(t), "restaurant_ratings": restaurant_ratings(t),
+        "rating_distribution": rating_distribution(t), "platform_ratings": platform_ratings(t),
+        "recent_reviews": recent_reviews(t), "rating_extremes": rating_extremes(t),
+    }
+
+
+def analyse_report(t: Tables) -> DataFrame:
+    """The whole report as one DataFrame: section, row number within it, and the row as JSON.
+
+    All sections read the same table handles, so they describe one snapshot;
+    each section is small (bounded by its limit or by platforms, hours, bands).
+    """
+    parts = []
+    for section, df in report(t).items():
+        rows = df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"),
+                         F.monotonically_increasing_id().alias("_pos"))
+        parts.append(rows.select(F.lit(section).alias("section"),
+                                 F.row_number().over(Window.orderBy("_pos")).cast("int").alias("row_no"), "row"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

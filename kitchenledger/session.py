@@ -8,6 +8,7 @@ partitions and switch to broadcast joins only when a side is measured small.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,13 +50,17 @@ def apply_session_defaults(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and run outputs.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint dir). The
-    library never invents a machine-local folder: without the setting it fails
-    loudly so a cluster run cannot silently write to one node's disk.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint dir). On a
+    cluster the library never invents a machine-local folder: without the
+    setting it fails loudly. Only a local-mode session, where the driver's disk
+    is the whole cluster, gets a fresh temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for run outputs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for run outputs")
+        root = tempfile.mkdtemp(prefix="kitchenledger-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
