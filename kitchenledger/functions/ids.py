@@ -1,10 +1,12 @@
-"""Deterministic, distributed numbering of new rows.
+"""Deterministic, distributed numbering of new rows in arrival order.
 
-New dimension and fact rows need ids that are distinct from every existing id
-and stable if a task is recomputed. A single ``row_number()`` over all new rows
-would funnel them through one task, so rows are spread over hash buckets,
-numbered inside each bucket, and offset by the sizes of the buckets before them
-(a window over at most ``buckets`` rows).
+New dimension and fact rows need ids that are distinct from every existing id,
+stable if a task is recomputed, and - so that loading a batch at once or file
+by file gives the same tables - numbered in arrival order (file_id, line_no).
+A single ``row_number()`` over all new rows would funnel them through one task,
+so rows are cut into blocks of consecutive positions (a file, or a slice of
+``chunk`` lines of a large file), numbered inside each block, and offset by the
+sizes of the blocks before them (a window over one row per block).
 """
 
 from __future__ import annotations
@@ -13,22 +15,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def assign_ids(df: DataFrame, key_cols: list[str], order: list[Column], start: Column | int,
-               name: str = "id", buckets: int = 1024) -> DataFrame:
-    """Add ``name`` = start + a distinct number per row, deterministic for the same input.
+def assign_ids(df: DataFrame, major: str, minor: str | None, start: Column | int, name: str = "id",
+               chunk: int = 1_000_000) -> DataFrame:
+    """Add ``name`` = start + the row's rank by (major, minor); rows must be unique on them.
 
-    ``key_cols`` choose the bucket (rows must be unique on them); ``order``
-    orders rows inside a bucket. ``start`` may be a scalar-subquery Column such
-    as ``existing.agg(max(id)).scalar()``.
+    ``start`` may be a scalar-subquery Column such as ``existing.agg(max(id)).scalar()``.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets))
-    with_bucket = df.withColumn("_bucket", bucket)
-    within = with_bucket.withColumn("_n", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    minor_col = F.col(minor) if minor else F.lit(0)
+    block = F.struct(F.col(major).alias("a"), F.floor(minor_col / F.lit(chunk)).alias("b"))
+    with_block = df.withColumn("_block", block)
+    within = with_block.withColumn(
+        "_n", F.row_number().over(Window.partitionBy("_block").orderBy(minor_col)))
+    sizes = with_block.groupBy("_block").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0))).select("_bucket", "_offset")
+        "_offset", F.coalesce(F.sum("_size").over(Window.orderBy("_block").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0))).select("_block", "_offset")
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (within.join(F.broadcast(offsets), "_bucket")
+    return (within.join(offsets, "_block")
             .withColumn(name, (start_col + F.col("_offset") + F.col("_n")).cast("bigint"))
-            .drop("_bucket", "_n", "_offset"))
+            .drop("_block", "_n", "_offset"))

@@ -71,7 +71,7 @@ def append_jobs(jobs: DataFrame, audit: DataFrame, run_time: Column) -> tuple[Da
     Completed and failed jobs are stamped with the run's time.
     """
     start = jobs.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
-    new = assign_ids(audit, ["file_id"], [F.col("file_id")], start, name="id")
+    new = assign_ids(audit, "file_id", None, start, name="id")
     rows = new.select(
         "id", "integration_id", "file_path", "status", "total_rows", "processed_rows", "inserted_rows",
         "error_rows", F.lit(None).cast("string").alias("error_message"),

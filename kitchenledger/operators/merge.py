@@ -56,8 +56,9 @@ def upsert_orders(current: DataFrame, incoming: DataFrame, run_time: Column) ->
               .agg(F.max_by("v", "seq").alias("v"), F.min("seq").alias("first"),
                    F.max("old_id").alias("old_id"), F.max("old_created").alias("old_created")))
     start = current.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
-    fresh = assign_ids(merged.where(F.col("old_id").isNull()), ORDER_KEY,
-                       [F.col("first.f"), F.col("first.l")], start, name="new_id")
+    new_keys = (merged.where(F.col("old_id").isNull())
+                .withColumn("f", F.col("first.f")).withColumn("l", F.col("first.l")))
+    fresh = assign_ids(new_keys, "f", "l", start, name="new_id").drop("f", "l")
     kept = merged.where(F.col("old_id").isNotNull()).withColumn("new_id", F.lit(None).cast("bigint"))
     return kept.unionByName(fresh).select(
         F.coalesce("old_id", "new_id").alias("id"), *ORDER_KEY, *[F.col("v." + c).alias(c) for c in cols],
@@ -112,9 +113,7 @@ def upsert_ratings(current: DataFrame, incoming: DataFrame, run_time: Column) ->
         "rating_date")
     allrows = keyed.unionByName(appended).unionByName(unkeyed_cur)
     start = current.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
-    fresh = assign_ids(allrows.where(F.col("old_id").isNull()), ["f", "l", "platform_id", "platform_order_id",
-                                                                 "rating_type"],
-                       [F.col("f"), F.col("l")], start, name="new_id")
+    fresh = assign_ids(allrows.where(F.col("old_id").isNull()), "f", "l", start, name="new_id")
     kept = allrows.where(F.col("old_id").isNotNull()).withColumn("new_id", F.lit(None).cast("bigint"))
     return kept.unionByName(fresh).select(
         F.coalesce("old_id", "new_id").alias("id"), "restaurant_id", "platform_id", "platform_order_id",

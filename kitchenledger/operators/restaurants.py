@@ -214,8 +214,7 @@ def resolve_restaurants(rows: DataFrame, restaurants: DataFrame, run_time: Colum
     new = finals.where(F.col("restaurant_id").isNull())
     start = dim.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
     new_ids = assign_ids(new.select("platform_id", "name", "new_file_id", "new_line_no", "external_id"),
-                         ["new_file_id", "new_line_no"], [F.col("new_file_id"), F.col("new_line_no")],
-                         start, name="new_id").checkpoint()
+                         "new_file_id", "new_line_no", start, name="new_id").checkpoint()
     updates = finals.where(F.col("restaurant_id").isNotNull()).select(
         F.col("restaurant_id").alias("id"), F.col("name").alias("new_name"), F.col("external_id").alias("new_ext"))
     old = (dim.join(updates, "id", "left")

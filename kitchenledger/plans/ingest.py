@@ -34,7 +34,8 @@ from kitchenledger.session import checkpoint_root
 from kitchenledger.sources.exports import file_fingerprint, file_headers
 from kitchenledger.sources.tables import Tables
 
-OUTPUT_TABLES = ("restaurants", "delivery_orders", "ratings", "ingestion_jobs", "data_source_files")
+OUTPUT_TABLES = ("platforms", "integrations", "restaurants", "delivery_orders", "ratings", "ingestion_jobs",
+                 "data_source_files")
 
 
 @dataclass
@@ -49,10 +50,13 @@ class LoadResult:
     resolution: Resolution
     incoming_orders: DataFrame
     quarantine: DataFrame | None = None
+    platforms: DataFrame | None = None
+    integrations: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {"restaurants": self.restaurants, "delivery_orders": self.orders, "ratings": self.ratings,
-                "ingestion_jobs": self.jobs, "data_source_files": self.ledger}
+                "ingestion_jobs": self.jobs, "data_source_files": self.ledger, "platforms": self.platforms,
+                "integrations": self.integrations}
 
 
 @dataclass
@@ -153,7 +157,7 @@ def load(t: Tables, on_error: str = "fail", run_time: Column | None = None) -> L
     jobs, job_ids = A.append_jobs(t.ingestion_jobs, audit, run_time)
     ledger = A.record_files(t.data_source_files, audit, p.fingerprints, job_ids, run_time)
     return LoadResult(_outcomes(t.export_files, p, audit), resolution.dimension, next_orders, next_ratings, jobs,
-                      ledger, audit, resolution, inc_orders, quarantine)
+                      ledger, audit, resolution, inc_orders, quarantine, t.platforms, t.integrations)
 
 
 def _named(recs: DataFrame) -> DataFrame:
