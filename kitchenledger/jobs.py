@@ -21,6 +21,8 @@ from kitchenledger.plans import report as R
 from kitchenledger.session import checkpoint_root, new_run_dir
 from kitchenledger.sources import exports as X
 from kitchenledger.sources.tables import Tables, load_tables
+from kitchenledger.streaming.hourly import run_hourly_orders
+from kitchenledger.streaming.ingest import run_streaming_ingest
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -255,3 +257,16 @@ def order_corrections(spark, folder):
 
 def recent_jobs(spark, folder):
     return A.recent_jobs(_t(spark, folder).ingestion_jobs)
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+def streaming_hourly_orders(spark, folder):
+    checkpoint_root(spark)
+    return run_hourly_orders(spark, f"{folder.rstrip('/')}/delivery_orders.parquet", new_run_dir(spark, "hourly"))
+
+
+def streaming_ingest(spark, folder):
+    checkpoint_root(spark)
+    final = run_streaming_ingest(spark, folder, new_run_dir(spark, "stream"))
+    return final.orders.drop("id", "created_at")
