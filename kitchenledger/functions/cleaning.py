@@ -1,10 +1,14 @@
 """Column rules that turn raw export cells into typed values.
 
-Every rule is a pure Column -> Column builder, evaluated inside whole-stage
-codegen (regular expressions, ``when`` chains, date arithmetic); no Python runs
-per row. Rules that can reject a value return a (value, error) pair instead of
-raising, so one bad cell never aborts a distributed job: the caller decides
-whether the record is skipped, quarantined or fails its file.
+Every rule is a pure Column -> Column builder evaluated inside the JVM (regular
+expressions, ``when`` chains, date arithmetic); no Python runs per row. Rules
+that can reject a value return a (value, error) pair instead of raising, so one
+bad cell never aborts a distributed job: the caller decides whether the record
+is skipped, quarantined or fails its file.
+
+Intermediate results that a rule needs more than once (the parts of a clock
+duration, the groups of a date) are bound once with ``let``, so each cell is
+parsed once however many outputs read the parse.
 
 The input cell is the trimmed text of the CSV cell; a blank or missing cell is
 the empty string.
@@ -12,6 +16,7 @@ the empty string.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -39,6 +44,8 @@ ISO_DATETIME = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
 US_DATETIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?:\s+([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"
 UK_DATETIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s+([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
 CLOCK_TIME = r"^([0-9]{1,2}):([0-9]{2})$"
+# Separators between the numeric fields of the date shapes above.
+DATE_SEPARATORS = r"[-/:T .\s]+"
 
 
 @dataclass(frozen=True)
@@ -49,15 +56,35 @@ class Checked:
     error: Column
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element ``transform``)."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+# The characters EDGE_SPACE strips, listed so most cells skip the regex: ASCII white
+# space, the Unicode space separators, line and paragraph separators, and the BOM.
+EDGE_CHARS = ("\x20", "\t", "\n", "\x0b", "\x0c", "\r", "\u00a0", "\u1680", "\u2000", "\u2001", "\u2002",
+              "\u2003", "\u2004", "\u2005", "\u2006", "\u2007", "\u2008", "\u2009", "\u200a", "\u2028",
+              "\u2029", "\u202f", "\u205f", "\u3000", "\ufeff")
+
+
 def trim_edges(c: Column) -> Column:
-    return F.regexp_replace(c, F.lit(EDGE_SPACE), F.lit(""))
+    """Strip white space (Unicode spaces and the byte-order mark included) from both ends."""
+    padded = F.substring(c, 1, 1).isin(*EDGE_CHARS) | F.substring(c, -1, 1).isin(*EDGE_CHARS)
+    return F.when(padded, F.regexp_replace(c, F.lit(EDGE_SPACE), F.lit(""))).otherwise(c)
+
+
+def unquote(c: Column) -> Column:
+    """Drop quote characters of quoted segments; "" inside quotes becomes one quote."""
+    return F.when(F.instr(c, '"') > 0, F.regexp_replace(
+        F.regexp_replace(c, F.lit(QUOTED_SEGMENT), F.lit("$1")), F.lit('""'), F.lit('"'))).otherwise(c)
 
 
 def split_csv_line(line: Column) -> Column:
     """array<string> of trimmed cells of one CSV line (quotes toggle, "" is a literal quote)."""
-    cells = F.regexp_extract_all(line, F.lit(CSV_CELL), 0)
-    return F.transform(cells, lambda c: trim_edges(
-        F.regexp_replace(F.regexp_replace(c, F.lit(QUOTED_SEGMENT), F.lit("$1")), F.lit('""'), F.lit('"'))))
+    cells = F.when(F.instr(line, '"') > 0, F.regexp_extract_all(line, F.lit(CSV_CELL), 0)).otherwise(
+        F.split(line, ",", -1))
+    return F.transform(F.transform(cells, unquote), trim_edges)
 
 
 def blank(c: Column) -> Column:
@@ -70,15 +97,16 @@ def _group(c: Column, pattern: str, idx: int) -> Column:
 
 def leading_float(c: Column) -> Column:
     """The number a prefix reader takes from the start of the text; null if none."""
-    m = _group(c, LEADING_FLOAT, 1)
-    return F.when(m != "", m.try_cast("double"))
+    return _group(c, LEADING_FLOAT, 1).try_cast("double")
 
 
 def clean_number(c: Column) -> Column:
-    """Money and count cells: drop all but digits, '.' and '-', then read the leading number."""
+    """Money and count cells: drop all but digits, '.' and '-', then read the leading number.
+
+    No match extracts '', which the cast turns into null.
+    """
     digits = F.regexp_replace(c, F.lit(r"[^0-9.\-]"), F.lit(""))
-    m = _group(digits, MONEY_PREFIX, 1)
-    return F.when(m != "", m.try_cast("double"))
+    return _group(digits, MONEY_PREFIX, 1).try_cast("double")
 
 
 def lenient_boolean(c: Column) -> Column:
@@ -111,9 +139,10 @@ def fold_enum_literal(c: Column, values: list[str] | None) -> Column:
     """fold_enum for a list known when the plan is built."""
     if not values:
         return c
+    low = F.lower(c)
     out = c
     for v in reversed(values):
-        out = F.when(F.lower(c) == v.lower(), F.lit(v)).otherwise(out)
+        out = F.when(low == v.lower(), F.lit(v)).otherwise(out)
     return out
 
 
@@ -122,36 +151,68 @@ def _ts(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> C
     return F.when(s < 60, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
 
 
+def _fields(c: Column) -> Column:
+    """The numeric fields of a date cell, split at its separators."""
+    return F.split(c, DATE_SEPARATORS)
+
+
+def _int(parts: Column, i: int, default: int = 0) -> Column:
+    return F.coalesce(F.get(parts, i).try_cast("int"), F.lit(default))
+
+
+def _iso_value(c: Column) -> Column:
+    """An ISO date or date-time (already known to match) as wall-clock UTC."""
+    def body(zone: Column) -> Column:
+        core = F.when(zone == "", c).otherwise(F.substring(c, F.lit(1), F.length(c) - F.length(zone)))
+
+        def build(p: Column) -> Column:
+            frac = F.get(p, 6)
+            secs = (_int(p, 5).cast("decimal(16,6)")
+                    + F.coalesce(F.concat(F.lit("0."), F.substring(frac, 1, 6)).try_cast("decimal(16,6)"),
+                                 F.lit(0).cast("decimal(16,6)")))
+            return _ts(_int(p, 0), _int(p, 1), _int(p, 2), _int(p, 3), _int(p, 4), secs)
+
+        local = let(_fields(core), build)
+        sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+        oh = F.substring(zone, 2, 2).try_cast("int")
+        om = F.substring(zone, 5, 2).try_cast("int")
+        offset = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(sign * (oh * 60 + om))
+        ok = zone.isin("", "Z") | ((oh <= 23) & (om <= 59))
+        return F.when(ok, F.timestamp_add("MINUTE", -offset, local))
+
+    return let(_group(c, ISO_DATETIME, 8), body)
+
+
+def _us_value(c: Column) -> Column:
+    """A month-first M/D/YYYY[ H:MM[:SS]] cell (already known to match)."""
+    return let(_fields(c), lambda p: _ts(_int(p, 2), _int(p, 0), _int(p, 1), _int(p, 3), _int(p, 4), _int(p, 5)))
+
+
 def free_timestamp(c: Column) -> Column:
     """ISO dates and date-times (zoned ones shifted to UTC) and month-first M/D/YYYY[ H:MM[:SS]].
 
     Anything else, out-of-range parts included, is null.
     """
-    def iso(i: int) -> Column:
-        return _group(c, ISO_DATETIME, i)
-
-    def us(i: int) -> Column:
-        return _group(c, US_DATETIME, i)
-
-    def num(x: Column, default: int = 0) -> Column:
-        return F.when(x == "", F.lit(default)).otherwise(x.try_cast("int"))
-
-    secs = (num(iso(6)).cast("decimal(16,6)")
-            + F.when(iso(7) == "", F.lit(0)).otherwise(F.concat(F.lit("0"), F.substring(iso(7), 1, 7)).try_cast(
-                "decimal(16,6)")))
-    local = _ts(iso(1).try_cast("int"), iso(2).try_cast("int"), iso(3).try_cast("int"),
-                num(iso(4)), num(iso(5)), secs)
-    zone = iso(8)
-    offset_min = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(
-        (F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int"))
-        * F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1)))
-    zone_ok = zone.isin("", "Z") | ((F.substring(zone, 2, 2).try_cast("int") <= 23)
-                                    & (F.substring(zone, 5, 2).try_cast("int") <= 59))
-    iso_value = F.when(zone_ok, F.timestamp_add("MINUTE", -offset_min, local))
-    us_value = _ts(us(3).try_cast("int"), us(1).try_cast("int"), us(2).try_cast("int"),
-                   num(us(4)), num(us(5)), num(us(6)))
-    return (F.when(c.rlike(ISO_DATETIME), iso_value)
-            .when(c.rlike(US_DATETIME), us_value))
+    return (F.when(c.rlike(ISO_DATETIME), _iso_value(c))
+            .when(c.rlike(US_DATETIME), _us_value(c))).cast("timestamp_ntz")
+
+
+def _checked(value: Column, error: Column) -> Column:
+    return F.struct(value.alias("value"), error.alias("error"))
+
+
+def uk_timestamp_struct(c: Column) -> Column:
+    """struct<value timestamp_ntz, error boolean> of the day-first rule (see ``uk_timestamp``)."""
+    def uk(p: Column) -> Column:
+        d, mo, y, h, mi, s = (_int(p, i) for i in range(6))
+        in_range = (d >= 1) & (d <= 31) & (mo >= 1) & (mo <= 12) & (h <= 23) & (mi <= 59) & (s <= 59)
+        value = F.timestamp_add("DAY", d - 1, _ts(y, mo, F.lit(1), h, mi, s))
+        return let(F.when(in_range, value), lambda v: _checked(v, v.isNull()))
+
+    none = F.lit(None).cast("timestamp_ntz")
+    return (F.when(blank(c), _checked(none, F.lit(False)))
+            .when(c.rlike(UK_DATETIME), let(_fields(c), uk))
+            .otherwise(let(free_timestamp(c), lambda v: _checked(v, v.isNull()))))
 
 
 def uk_timestamp(c: Column) -> Checked:
@@ -160,21 +221,8 @@ def uk_timestamp(c: Column) -> Checked:
     A day past the month's end rolls into the next month. Blank is null without
     error; out-of-range parts or an unreadable value are errors.
     """
-    def g(i: int) -> Column:
-        return _group(c, UK_DATETIME, i).try_cast("int")
-
-    is_uk = c.rlike(UK_DATETIME)
-    d, mo, y, h, mi, s = g(1), g(2), g(3), g(4), g(5), g(6)
-    in_range = ((d >= 1) & (d <= 31) & (mo >= 1) & (mo <= 12) & (h <= 23) & (mi <= 59) & (s <= 59))
-    uk_value = F.timestamp_add("DAY", d - 1, _ts(y, mo, F.lit(1), h, mi, s))
-    fallback = free_timestamp(c)
-    value = (F.when(blank(c), F.lit(None))
-             .when(is_uk, F.when(in_range, uk_value))
-             .otherwise(fallback))
-    error = (F.when(blank(c), F.lit(False))
-             .when(is_uk, ~F.coalesce(in_range, F.lit(False)) | uk_value.isNull())
-             .otherwise(fallback.isNull()))
-    return Checked(value.cast("timestamp_ntz"), error)
+    s = uk_timestamp_struct(c)
+    return Checked(s["value"], s["error"])
 
 
 def add_clock_time(date_value: Column, time_cell: Column) -> Column:
@@ -182,13 +230,37 @@ def add_clock_time(date_value: Column, time_cell: Column) -> Column:
 
     A blank time leaves the date as it is; a time of any other shape gives null.
     """
-    h = _group(time_cell, CLOCK_TIME, 1).try_cast("int")
-    m = _group(time_cell, CLOCK_TIME, 2).try_cast("int")
-    midnight = F.date_trunc("day", date_value).cast("timestamp_ntz")
-    combined = F.timestamp_add("MINUTE", h * 60 + m, midnight)
+    def combine(p: Column) -> Column:
+        midnight = F.date_trunc("day", date_value).cast("timestamp_ntz")
+        return F.timestamp_add("MINUTE", _int(p, 0) * 60 + _int(p, 1), midnight)
+
     return (F.when(date_value.isNull(), F.lit(None))
             .when(blank(time_cell), date_value)
-            .when(time_cell.rlike(CLOCK_TIME), combined)).cast("timestamp_ntz")
+            .when(time_cell.rlike(CLOCK_TIME), let(F.split(time_cell, ":"), combine))).cast("timestamp_ntz")
+
+
+def duration_struct(c: Column) -> Column:
+    """struct<value int, error boolean> of the duration rule (see ``duration_minutes``)."""
+    def clock(parts: Column) -> Column:
+        nums = F.transform(parts, lambda p: F.coalesce(_group(p, LEADING_INT, 1).try_cast("bigint"), F.lit(0)))
+
+        def assess(v: Column) -> Column:
+            hh, mm = F.get(v, 0), F.get(v, 1)
+            ss = F.coalesce(F.get(v, 2), F.lit(0))
+            bad = (F.size(parts) > 3) | (hh < 0) | (mm < 0) | (mm > 59) | (ss < 0) | (ss > 59)
+            minutes = hh * 60 + mm + F.when(ss >= 30, F.lit(1)).otherwise(F.lit(0))
+            return _checked(F.when(~bad, minutes).try_cast("int"), bad)
+
+        return let(nums, assess)
+
+    def decimal(x: Column) -> Column:
+        bad = x.isNull() | (x < 0)
+        return _checked(F.when(~bad, F.floor(x + F.lit(0.5))).try_cast("int"), bad)
+
+    none = F.lit(None).cast("int")
+    return (F.when(blank(c), _checked(none, F.lit(False)))
+            .when(F.instr(c, ":") > 0, let(F.split(c, ":"), clock))
+            .otherwise(let(leading_float(c), decimal)))
 
 
 def duration_minutes(c: Column) -> Checked:
@@ -198,28 +270,8 @@ def duration_minutes(c: Column) -> Checked:
     parts, negative parts, or minutes/seconds over 59 are errors. A decimal that
     is negative or missing is an error. Blank is null without error.
     """
-    parts = F.split(c, ":")
-    n = F.size(parts)
-
-    def part(i: int) -> Column:
-        p = F.get(parts, i)
-        m = _group(p, LEADING_INT, 1)
-        return F.when(p.isNull() | (m == ""), F.lit(0).cast("bigint")).otherwise(m.try_cast("bigint"))
-
-    hh, mm, ss = part(0), part(1), part(2)
-    clock_bad = (n > 3) | (hh < 0) | (mm < 0) | (mm > 59) | (ss < 0) | (ss > 59)
-    clock_value = hh * 60 + mm + F.when(ss >= 30, F.lit(1)).otherwise(F.lit(0))
-    x = leading_float(c)
-    dec_bad = x.isNull() | (x < 0)
-    dec_value = F.floor(x + F.lit(0.5))
-    has_colon = F.instr(c, ":") > 0
-    value = (F.when(blank(c), F.lit(None))
-             .when(has_colon, F.when(~clock_bad, clock_value))
-             .when(~dec_bad, dec_value))
-    error = (F.when(blank(c), F.lit(False))
-             .when(has_colon, F.coalesce(clock_bad, F.lit(True)))
-             .otherwise(dec_bad))
-    return Checked(value.try_cast("int"), error)
+    s = duration_struct(c)
+    return Checked(s["value"], s["error"])
 
 
 def delivery_type(c: Column) -> Column:
@@ -235,17 +287,16 @@ def percent_label(x: Column) -> Column:
 
 def accept_status(c: Column) -> Column:
     """'on' -> 'accepted'; a leading number x -> round(100x)%; blank -> 'unknown'; else kept."""
-    x = leading_float(c)
-    return (F.when(F.lower(c) == "on", F.lit("accepted"))
-            .when(x.isNotNull(), percent_label(x))
-            .when(blank(c), F.lit("unknown"))
-            .otherwise(c))
+    return let(leading_float(c), lambda x: (
+        F.when(F.lower(c) == "on", F.lit("accepted"))
+        .when(x.isNotNull(), percent_label(x))
+        .when(blank(c), F.lit("unknown"))
+        .otherwise(c)))
 
 
 def percentage(c: Column) -> Column:
     """A leading number x -> round(100x)%; anything else 'unknown'."""
-    x = leading_float(c)
-    return F.when(x.isNotNull(), percent_label(x)).otherwise(F.lit("unknown"))
+    return let(leading_float(c), lambda x: F.when(x.isNotNull(), percent_label(x)).otherwise(F.lit("unknown")))
 
 
 def platform1_status(c: Column) -> Column:

@@ -115,3 +115,10 @@ def layout_load_summary(outcomes: DataFrame) -> DataFrame:
         F.sum(F.when(has_job, F.col("processed_rows")).otherwise(0)).cast("bigint").alias("processed_rows"),
         F.sum(F.when(has_job, F.col("error_rows")).otherwise(0)).cast("bigint").alias("error_rows"))
         .withColumn("error_share", F.try_divide(F.col("error_rows").cast("double"), F.col("total_rows"))))
+
+
+# DuckDB statement of recent_jobs with the default of 20 jobs.
+RECENT_JOBS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY started_at DESC NULLS LAST, id DESC) AS INTEGER) AS rank, *
+FROM ingestion_jobs QUALIFY rank <= 20
+"""

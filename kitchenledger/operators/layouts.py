@@ -211,7 +211,7 @@ def upsert_dimensions(platforms: DataFrame, integrations: DataFrame,
 
     ``incoming_platforms`` has a ``name`` column; ``incoming_layouts`` has
     ``name, platform_name, field_mapping, tables, is_active``. By default the
-    incoming rows are the platforms and layouts that layouts 1-4 reference, as
+    incoming rows are the platforms and layouts that layouts 1-4 name, as
     stored, so applying the defaults changes nothing. Returns the next platforms
     and integrations tables. New ids continue after the current maximum in name
     order, so applying the same input twice equals applying it once.
@@ -260,3 +260,13 @@ def layout_listing(integrations: DataFrame) -> DataFrame:
     return integrations.select("id", "name", "platform_id", "tables", "is_active",
                                F.size("field_mapping").cast("int").alias("n_fields"))
 
+
+
+# DuckDB statement of active_integrations.
+ACTIVE_INTEGRATIONS_SQL = """
+SELECT i.id, i.name, p.name AS platform, i.tables, CAST(cardinality(i.field_mapping) AS INTEGER) AS n_fields,
+       CAST(ROW_NUMBER() OVER (ORDER BY p.name COLLATE "binary", i.name COLLATE "binary", i.id) AS INTEGER)
+         AS position
+FROM integrations i JOIN platforms p ON p.id = i.platform_id
+WHERE COALESCE(i.is_active, true)
+"""

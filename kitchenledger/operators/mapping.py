@@ -40,6 +40,7 @@ class Cleaned:
     error: Column
     defaulted: Column  # true where a non-empty default replaced a blank cell
     default: str | None
+    packed: Column     # struct<value, error> computed in one expression
 
 
 def cell_of(rule: FieldRule) -> Column:
@@ -50,6 +51,7 @@ def cell_of(rule: FieldRule) -> Column:
 def clean_by_rule(cell: Column, rule: FieldRule) -> Cleaned:
     """Clean one cell by its mapping entry (default, then transform, then type)."""
     no = F.lit(False)
+    packed = None
     t, typ = rule.transform, rule.type
     if t is not None:
         if t in EMPTY_STRING_TRANSFORMS:
@@ -61,11 +63,11 @@ def clean_by_rule(cell: Column, rule: FieldRule) -> Cleaned:
         elif t == "parsePercentage":
             value, kind, err = C.percentage(cell), TEXT, no
         elif t == "timeToMinutes":
-            checked = C.duration_minutes(cell)
-            value, kind, err = checked.value, MINUTES, checked.error
+            packed = C.duration_struct(cell)
+            value, kind, err = packed["value"], MINUTES, packed["error"]
         elif t in DAY_FIRST_TRANSFORMS:
-            checked = C.uk_timestamp(cell)
-            value, kind, err = checked.value, TIMESTAMP, checked.error
+            packed = C.uk_timestamp_struct(cell)
+            value, kind, err = packed["value"], TIMESTAMP, packed["error"]
         elif t == "deliveryType":
             value, kind, err = C.delivery_type(cell), TEXT, no
         elif t == "deliveryPlatform1OrderStatus":
@@ -84,10 +86,22 @@ def clean_by_rule(cell: Column, rule: FieldRule) -> Cleaned:
         value, kind, err = C.fold_enum_literal(cell, list(rule.enum_values) if rule.enum_values else None), TEXT, no
     else:
         value, kind, err = C.plain_text(cell), TEXT, no
+    if packed is None:
+        packed = F.struct(value.alias("value"), err.alias("error"))
     if rule.has_default:
         defaulted = C.blank(cell)
-        return Cleaned(value, kind, F.when(defaulted, F.lit(False)).otherwise(err), defaulted, rule.default)
-    return Cleaned(value, kind, err, F.lit(False), None)
+        return Cleaned(value, kind, F.when(defaulted, F.lit(False)).otherwise(err), defaulted, rule.default,
+                       packed)
+    return Cleaned(value, kind, err, F.lit(False), None, packed)
+
+
+def staged_copy(c: Cleaned, column: str) -> Cleaned:
+    """The same cleaned field read back from a materialised struct column."""
+    ref = F.col(column)
+    err = ref["error"]
+    if c.default is not None:
+        err = F.when(c.defaulted, F.lit(False)).otherwise(err)
+    return Cleaned(ref["value"], c.kind, err, c.defaulted, c.default, ref)
 
 
 def as_text(c: Cleaned) -> Column:
@@ -152,6 +166,21 @@ class CompiledLayout:
         self.layout = layout
         self.cleaned = {f.position: clean_by_rule(cell_of(f), f) for f in layout.fields}
 
+    def staged(self) -> tuple[list[Column], CompiledLayout]:
+        """Struct columns holding each field's cleaned value once, and a copy reading them.
+
+        A field's value feeds several outputs (the value, the required check, the
+        error flag); materialising it in its own column of an earlier projection
+        makes the cell parse once per record instead of once per use.
+        """
+        cols, copy = [], CompiledLayout.__new__(CompiledLayout)
+        copy.layout, copy.cleaned = self.layout, {}
+        for pos, c in self.cleaned.items():
+            name = f"_f{self.layout.id}_{pos}"
+            cols.append(F.when(F.col("integration_id") == F.lit(self.layout.id), c.packed).alias(name))
+            copy.cleaned[pos] = staged_copy(c, name)
+        return cols, copy
+
     def target(self, name: str) -> Cleaned | None:
         rule = self.layout.by_target(name)
         return self.cleaned[rule.position] if rule else None
@@ -237,6 +266,16 @@ def compile_layouts(integrations: DataFrame) -> dict[int, CompiledLayout]:
     return {lay.id: CompiledLayout(lay) for lay in read_layouts(integrations)}
 
 
+def stage_layouts(lines: DataFrame, compiled: dict[int, CompiledLayout]) -> tuple[DataFrame, dict]:
+    """Add every field's cleaned struct as a column; return the lines and layouts reading them."""
+    cols, staged = [], {}
+    for lid, comp in compiled.items():
+        c, copy = comp.staged()
+        cols.extend(c)
+        staged[lid] = copy
+    return lines.select("*", *cols), staged
+
+
 def by_layout(compiled: dict[int, CompiledLayout], build: Callable[[CompiledLayout], Column],
               dtype: str) -> Column:
     """CASE integration_id WHEN <id> THEN build(layout) ... END, cast to ``dtype``."""

@@ -17,7 +17,7 @@ from kitchenledger.functions import cleaning as C
 from kitchenledger.operators.layouts import FieldRule
 from kitchenledger.operators.mapping import (
     DAY_FIRST_TRANSFORMS, EMPTY_STRING_TRANSFORMS, EXACT_BOOLEAN_TRANSFORMS, CompiledLayout, as_text, by_layout,
-    compile_layouts, layout_lines,
+    compile_layouts, layout_lines, stage_layouts,
 )
 from kitchenledger.schemas import PLATFORM2_SEGMENTS
 
@@ -56,8 +56,13 @@ def _cell_rows(batch: ExportBatch, pick: Callable[[FieldRule], bool],
             if keep is not None:
                 cond = cond & keep(f, cell)
             values = build(c, f, cell)
-            items.append(F.when(cond, F.struct(F.lit(f.header).alias("column"),
-                                               *[values[k].cast(t).alias(k) for k, t in types.items()])))
+            if isinstance(values, Column):
+                row = C.let(values, lambda s, h=f.header: F.struct(
+                    F.lit(h).alias("column"), *[s[k].cast(t).alias(k) for k, t in types.items()]))
+            else:
+                row = F.struct(F.lit(f.header).alias("column"),
+                               *[values[k].cast(t).alias(k) for k, t in types.items()])
+            items.append(F.when(cond, row))
         if not items:
             return None
         return F.filter(F.array(*items), lambda s: s.isNotNull())
@@ -129,8 +134,7 @@ def clean_timestamps(batch: ExportBatch) -> DataFrame:
 def clean_uk_timestamps(batch: ExportBatch) -> DataFrame:
     """Day-first timestamp cells with the flag for values that would stop the load."""
     def build(c, f, cell):
-        checked = C.uk_timestamp(cell)
-        return {"value": checked.value, "error": checked.error}
+        return C.uk_timestamp_struct(cell)
 
     return _cell_rows(batch, lambda f: f.transform in DAY_FIRST_TRANSFORMS, build,
                       {"value": "timestamp_ntz", "error": "boolean"})
@@ -139,8 +143,8 @@ def clean_uk_timestamps(batch: ExportBatch) -> DataFrame:
 def durations_to_minutes(batch: ExportBatch) -> DataFrame:
     """Duration cells as whole minutes with an error flag."""
     def build(c, f, cell):
-        checked = C.duration_minutes(cell)
-        return {"minutes": checked.value, "error": checked.error}
+        return C.let(C.duration_struct(cell),
+                     lambda s: F.struct(s["value"].alias("minutes"), s["error"].alias("error")))
 
     return _cell_rows(batch, lambda f: f.transform == "timeToMinutes", build, {"minutes": "int", "error": "boolean"})
 
@@ -183,9 +187,18 @@ def filter_required(batch: ExportBatch) -> DataFrame:
 
 
 def records(batch: ExportBatch) -> DataFrame:
-    """Every data line shaped into the canonical fields, with skip reason and value-error flag."""
-    P = batch.per_layout
-    return batch.lines.select(
+    """Every data line shaped into the canonical fields, with skip reason and value-error flag.
+
+    Each field is cleaned once into a struct column of an inner projection; the
+    outer projection reads those columns for the value, the required check and
+    the error flag.
+    """
+    lines, staged = stage_layouts(batch.lines, batch.compiled)
+
+    def P(build: Callable[[CompiledLayout], Column | None], dtype: str) -> Column:
+        return by_layout(staged, build, dtype)
+
+    return lines.select(
         "file_id", "line_no", "line", "integration_id",
         P(lambda c: F.lit(c.layout.platform_id), "bigint").alias("platform_id"),
         P(lambda c: F.lit(c.layout.feeds("orders")), "boolean").alias("feeds_orders"),

@@ -50,7 +50,7 @@ def data_lines(export_lines: DataFrame, headers: DataFrame) -> DataFrame:
     A cell missing from a short row is ''; cells beyond the header are dropped.
     Columns of ``headers`` besides the header itself (such as a layout id) are
     carried along, so the lines meet their file's information in one join.
-    Lines are unique per (file_id, line_no) by the table's contract, so no
+    Lines are unique per (file_id, line_no) by the table's guarantee, so no
     de-duplicating shuffle is spent on them.
     """
     lines = export_lines.where(F.col("line_no") > 1)
@@ -150,3 +150,22 @@ def duplicate_files(export_files: DataFrame, export_lines: DataFrame) -> DataFra
     return (grouped.where(F.col("n_files") >= 2)
             .select("file_hash", "n_files", F.col("files.file_id").alias("file_ids"),
                     F.col("files.file_path").alias("paths")))
+
+
+# DuckDB statement of file_fingerprint: each file's lines joined with line feeds, hashed.
+FILE_FINGERPRINT_SQL = """
+SELECT f.file_id,
+       sha256(COALESCE(string_agg(l.line || chr(10), '' ORDER BY l.line_no), '')) AS file_hash,
+       CAST(COUNT(l.line_no) AS BIGINT) AS line_count
+FROM export_files f LEFT JOIN export_lines l ON l.file_id = f.file_id
+GROUP BY f.file_id
+"""
+
+# DuckDB statement of duplicate_files over the fingerprint above.
+DUPLICATE_FILES_SQL = """
+WITH fp AS (""" + FILE_FINGERPRINT_SQL + """)
+SELECT fp.file_hash, CAST(COUNT(*) AS INTEGER) AS n_files, list(fp.file_id ORDER BY fp.file_id) AS file_ids,
+       list(f.file_path ORDER BY fp.file_id) AS paths
+FROM fp JOIN export_files f ON f.file_id = fp.file_id
+GROUP BY fp.file_hash HAVING COUNT(*) >= 2
+"""

@@ -51,3 +51,11 @@ def run_hourly_orders(spark: SparkSession, orders_path: str, out_dir: str, files
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(result_path)
+
+
+# DuckDB statement of the final hourly totals.
+HOURLY_ORDERS_SQL = """
+SELECT platform_id, date_trunc('hour', order_datetime) AS window_start, COUNT(*) AS order_count,
+       CAST(SUM(order_value) AS DECIMAL(20,2)) AS revenue
+FROM delivery_orders WHERE order_datetime IS NOT NULL GROUP BY 1, 2
+"""

@@ -88,6 +88,11 @@ def test_split_csv_line(spark):
                    ["Partner", "B"]]
 
 
+# Characters a cell loses at both ends: white space, Unicode spaces and the byte-order mark.
+EDGE = "".join(chr(c) for c in [*range(0x09, 0x0E), 0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028,
+                                 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF])
+
+
 def parse_line(line: str) -> list[str]:
     """Sequential CSV reader: a quote toggles quoting, "" inside quotes is one quote."""
     cells, cur, quoted, i = [], [], False, 0
@@ -106,8 +111,7 @@ def parse_line(line: str) -> list[str]:
             cur.append(ch)
         i += 1
     cells.append("".join(cur))
-    return [c.strip(" \t\n\r\x0b\x0c ﻿         "
-                    "      　 ") for c in cells]
+    return [c.strip(EDGE) for c in cells]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
