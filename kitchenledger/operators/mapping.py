@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kitchenledger.functions import cleaning as C
 from kitchenledger.operators.layouts import FieldRule, Layout, read_layouts
 from kitchenledger.schemas import PLATFORM1_ORDERS, PLATFORM2_SEGMENTS, PLATFORM3_ORDERS
-from kitchenledger.sources.exports import data_lines, file_headers
+from kitchenledger.sources.exports import data_lines, file_headers, materialised_once
 
 TEXT, NUMBER, BOOLEAN, TIMESTAMP, MINUTES = "text", "number", "boolean", "timestamp", "minutes"
 
@@ -273,7 +273,7 @@ def stage_layouts(lines: DataFrame, compiled: dict[int, CompiledLayout]) -> tupl
         c, copy = comp.staged()
         cols.extend(c)
         staged[lid] = copy
-    return lines.select("*", *cols), staged
+    return materialised_once(lines.select("*", *cols)), staged
 
 
 def by_layout(compiled: dict[int, CompiledLayout], build: Callable[[CompiledLayout], Column],

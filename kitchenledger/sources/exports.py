@@ -58,8 +58,19 @@ def data_lines(export_lines: DataFrame, headers: DataFrame) -> DataFrame:
     joined = lines.join(headers.select("file_id", "slots", *extra), "file_id")
     width = F.size("slots")
     padded = F.slice(F.concat(split_csv_line(F.col("line")), F.array_repeat(F.lit(""), width)), 1, width)
-    return joined.select("file_id", "line_no", "line", *extra,
-                         F.map_from_arrays(F.col("slots"), padded).alias("cells"))
+    parsed = joined.select("file_id", "line_no", "line", *extra,
+                           F.map_from_arrays(F.col("slots"), padded).alias("cells"))
+    return materialised_once(parsed)
+
+
+def materialised_once(df: DataFrame) -> DataFrame:
+    """The same rows behind a one-row-per-row generator, so each column is computed once.
+
+    Catalyst collapses adjacent projections and would copy an expensive
+    expression (here the parsed cell map) into every later expression that
+    reads it; a projection below a generator is never merged into one above it.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def csv_scan(export_files: DataFrame, export_lines: DataFrame) -> DataFrame:
