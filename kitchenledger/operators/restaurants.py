@@ -250,22 +250,22 @@ def restaurant_components(names: DataFrame, max_rounds: int = 100) -> DataFrame:
     nothing changes; each round is two aggregations, and lineage is cut with a
     checkpoint every few rounds.
     """
-    nodes = names.select("platform_id", "name").distinct()
-    edges = (names.where(F.col("external_id").isNotNull() & (F.col("external_id") != ""))
-             .select("platform_id", "name", "external_id").distinct().checkpoint())
-    labels = nodes.withColumn("label", F.col("name"))
-    for i in range(max_rounds):
+    triples = (names.select("platform_id", "name",
+                            F.when(F.col("external_id") != "", F.col("external_id")).alias("external_id"))
+               .distinct().checkpoint())
+    edges = triples.where(F.col("external_id").isNotNull())
+    labels = triples.select("platform_id", "name").distinct().withColumn("label", F.col("name"))
+    for _ in range(max_rounds):
         via_ext = (edges.join(labels, ["platform_id", "name"])
                    .groupBy("platform_id", "external_id").agg(F.min("label").alias("ext_label")))
         pulled = (edges.join(via_ext, ["platform_id", "external_id"])
                   .groupBy("platform_id", "name").agg(F.min("ext_label").alias("pulled")))
         nxt = (labels.join(pulled, ["platform_id", "name"], "left")
-               .select("platform_id", "name", F.least("label", F.coalesce("pulled", "label")).alias("label"))
+               .select("platform_id", "name", F.least("label", F.coalesce("pulled", "label")).alias("label"),
+                       F.coalesce(F.col("pulled") < F.col("label"), F.lit(False)).alias("moved"))
                .checkpoint())
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), ["platform_id", "name"]).where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
+        labels = nxt.drop("moved")
+        if nxt.where("moved").limit(1).count() == 0:
             break
     sizes = labels.groupBy("platform_id", "label").agg(F.count(F.lit(1)).cast("int").alias("component_size"))
     return (labels.join(sizes, ["platform_id", "label"])
