@@ -141,15 +141,14 @@ def project_ratings(spark, folder): return RC.project_ratings(_batch(spark, fold
 
 
 def check_constraints(spark, folder):
-    b = _batch(spark, folder)
-    return Q.check_constraints(RC.project_orders(b), RC.project_ratings(b))
+    return Q.record_violations(RC.records(_batch(spark, folder)))
 
 
 def file_error_report(spark, folder):
     t = _t(spark, folder)
     b = RC.ExportBatch(t.export_files, t.export_lines, t.integrations)
     recs = RC.records(b).checkpoint()
-    violations = Q.check_constraints(RC.order_records(recs), RC.rating_records(recs))
+    violations = Q.record_violations(recs)
     detected = L.detect_integration(t.export_files, _headers(t), t.integrations)
     with_layout = detected.where(F.col("integration_id").isNotNull()).select("file_id")
     data_counts = (t.export_lines.where(F.col("line_no") > 1).groupBy("file_id")

@@ -68,6 +68,28 @@ def check_constraints(orders: DataFrame, ratings: DataFrame) -> DataFrame:
     return o.unionByName(r)
 
 
+def record_violations(recs: DataFrame) -> DataFrame:
+    """``check_constraints`` over shaped records in one pass (orders and ratings together).
+
+    ``recs`` is the output of ``records``: a kept line of an order layout is an
+    order record, and a kept line of a rating layout with a numeric rating and
+    a restaurant name is a rating record; a line can be both.
+    """
+    kept = F.col("skip_reason").isNull()
+    is_order = kept & F.col("feeds_orders")
+    is_rating = (kept & F.col("feeds_ratings") & F.col("rating_value").isNotNull()
+                 & F.col("restaurant_name").isNotNull())
+    empty = F.array().cast("array<struct<source: string, rule: string>>")
+
+    def tagged(source: str, rules: Column) -> Column:
+        return F.transform(rules, lambda r: F.struct(F.lit(source).alias("source"), r.alias("rule")))
+
+    both = F.concat(F.when(is_order, tagged("orders", order_violations(recs))).otherwise(empty),
+                    F.when(is_rating, tagged("ratings", rating_violations(recs))).otherwise(empty))
+    return (recs.select("file_id", "line_no", F.explode(both).alias("v"))
+            .select(F.col("v.source").alias("source"), "file_id", "line_no", F.col("v.rule").alias("rule")))
+
+
 def file_error_report(lines_status: DataFrame, violations: DataFrame, files_without_layout: DataFrame) -> DataFrame:
     """Per (file, cause): records skipped, refused by a rule, or carrying a value error.
 
