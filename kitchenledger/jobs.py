@@ -62,6 +62,8 @@ def approx_order_value_quantiles(spark, folder): return R.approx_order_value_qua
 def approx_daily_distinct_restaurants(spark, folder): return R.approx_daily_distinct_restaurants(_t(spark, folder))
 def approx_top_restaurants(spark, folder): return R.approx_top_restaurants(_t(spark, folder))
 def analyse_report(spark, folder): return R.analyse_report(_t(spark, folder))
+def brand_scorecard(spark, folder): return R.brand_scorecard(_t(spark, folder))
+def platform_monthly_trend(spark, folder): return R.platform_monthly_trend(_t(spark, folder))
 
 
 # --- layouts and files ----------------------------------------------------------------------

@@ -731,3 +731,84 @@ def analyse_report(t: Tables) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def brand_scorecard(t: Tables) -> DataFrame:
+    """One row per restaurant name across platforms: the same brand listed on several platforms.
+
+    Orders and ratings are reduced per restaurant first, so the join with the
+    dimension and the regrouping by name see one row per restaurant.
+    """
+    orders = restaurant_order_stats(t.orders).select("restaurant_id", "order_count", "revenue_sum", "failed_count")
+    ratings = (t.ratings.where(F.col("rating_value").isNotNull()).groupBy("restaurant_id")
+               .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating_value").alias("rating_sum")))
+    per_restaurant = (t.restaurants.select(F.col("id").alias("restaurant_id"), "name", "platform_id")
+                      .join(orders, "restaurant_id", "left").join(ratings, "restaurant_id", "left"))
+    per_brand = per_restaurant.groupBy(F.col("name").alias("brand")).agg(
+        F.count_distinct("platform_id").alias("n_platforms"),
+        F.count_distinct("restaurant_id").alias("n_restaurants"),
+        F.sum(F.coalesce(F.col("order_count"), F.lit(0))).alias("order_count"),
+        F.sum("revenue_sum").cast(TOTAL).alias("total_revenue"),
+        F.sum(F.coalesce(F.col("failed_count"), F.lit(0))).alias("failed"),
+        F.sum(F.coalesce(F.col("n_ratings"), F.lit(0))).alias("review_count"),
+        F.sum("rating_sum").alias("rating_sum"))
+    return per_brand.select(
+        "brand", "n_platforms", "n_restaurants", F.col("order_count").cast("bigint").alias("order_count"),
+        "total_revenue", percent_half_up(F.col("failed"), F.col("order_count"), 2).alias("failure_rate_percent"),
+        F.col("review_count").cast("bigint").alias("review_count"),
+        F.try_divide(F.col("rating_sum").cast("double"), F.col("review_count")).alias("avg_rating"))
+
+
+BRAND_SCORECARD_SQL = """
+WITH o AS (SELECT restaurant_id, COUNT(*) AS n, SUM(order_value) AS rev,
+                  COUNT(*) FILTER (WHERE order_status IN ('REJECTED','REJECTED_CUSTOMER','REJECTED_RESTAURANT',
+                                                          'CANCELLED_CUSTOMER','CANCELLED_RESTAURANT')) AS failed
+           FROM delivery_orders GROUP BY restaurant_id),
+     rt AS (SELECT restaurant_id, COUNT(*) AS rc, SUM(rating_value) AS rs
+            FROM ratings WHERE rating_value IS NOT NULL GROUP BY restaurant_id),
+     b AS (SELECT r.name AS brand, COUNT(DISTINCT r.platform_id) AS n_platforms, COUNT(DISTINCT r.id) AS n_restaurants,
+                  SUM(COALESCE(o.n, 0)) AS order_count, SUM(o.rev) AS rev, SUM(COALESCE(o.failed, 0)) AS failed,
+                  SUM(COALESCE(rt.rc, 0)) AS review_count, SUM(rt.rs) AS rs
+           FROM restaurants r LEFT JOIN o ON o.restaurant_id = r.id LEFT JOIN rt ON rt.restaurant_id = r.id
+           GROUP BY r.name)
+SELECT brand, n_platforms, n_restaurants, CAST(order_count AS BIGINT) AS order_count,
+       CAST(rev AS DECIMAL(20,2)) AS total_revenue,
+       CASE WHEN order_count > 0 THEN floor((20000 * CAST(failed AS DOUBLE) + order_count)
+            / (2 * CAST(order_count AS DOUBLE))) / 100 END AS failure_rate_percent,
+       CAST(review_count AS BIGINT) AS review_count, CAST(rs AS DOUBLE) / NULLIF(review_count, 0) AS avg_rating
+FROM b
+"""
+
+
+def platform_monthly_trend(t: Tables) -> DataFrame:
+    """Orders, revenue and failures per (restaurant's platform, calendar month), with the month-on-month change.
+
+    Orders are reduced per (restaurant, month) before the dimension join; the
+    change window is partitioned by platform and sees one row per month.
+    """
+    month = F.date_trunc("month", F.col("order_datetime")).cast("date")
+    per_restaurant = (t.orders.where(F.col("order_datetime").isNotNull())
+                      .groupBy("restaurant_id", month.alias("month"))
+                      .agg(F.count(F.lit(1)).alias("n"), F.sum("order_value").alias("rev"),
+                           F.count_if(_failed()).alias("failed")))
+    monthly = (per_restaurant
+               .join(t.restaurants.select(F.col("id").alias("restaurant_id"), "platform_id"), "restaurant_id")
+               .groupBy("platform_id", "month")
+               .agg(F.sum("n").alias("order_count"), F.sum("rev").cast(TOTAL).alias("total_revenue"),
+                    F.sum("failed").alias("failed_orders")))
+    previous = F.lag("total_revenue").over(Window.partitionBy("platform_id").orderBy("month"))
+    return monthly.withColumn("revenue_change", (F.col("total_revenue") - previous).cast(TOTAL))
+
+
+PLATFORM_MONTHLY_TREND_SQL = """
+WITH m AS (
+  SELECT r.platform_id, CAST(date_trunc('month', o.order_datetime) AS DATE) AS month, COUNT(*) AS order_count,
+         CAST(SUM(o.order_value) AS DECIMAL(20,2)) AS total_revenue,
+         COUNT(*) FILTER (WHERE o.order_status IN ('REJECTED','REJECTED_CUSTOMER','REJECTED_RESTAURANT',
+                                                   'CANCELLED_CUSTOMER','CANCELLED_RESTAURANT')) AS failed_orders
+  FROM delivery_orders o JOIN restaurants r ON r.id = o.restaurant_id
+  WHERE o.order_datetime IS NOT NULL GROUP BY 1, 2)
+SELECT *, CAST(total_revenue - LAG(total_revenue) OVER (PARTITION BY platform_id ORDER BY month)
+          AS DECIMAL(20,2)) AS revenue_change
+FROM m
+"""

@@ -29,6 +29,8 @@ CASES = [
     (R.ratings_by_order_status, R.RATINGS_BY_ORDER_STATUS_SQL),
     (R.delivery_time_stats, R.DELIVERY_TIME_STATS_SQL),
     (R.orphan_ratings, R.ORPHAN_RATINGS_SQL),
+    (R.brand_scorecard, R.BRAND_SCORECARD_SQL),
+    (R.platform_monthly_trend, R.PLATFORM_MONTHLY_TREND_SQL),
 ]
 
 
