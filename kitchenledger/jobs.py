@@ -18,7 +18,7 @@ from kitchenledger.operators import records as RC
 from kitchenledger.operators.restaurants import restaurant_components as components
 from kitchenledger.plans import ingest as I
 from kitchenledger.plans import report as R
-from kitchenledger.session import checkpoint_root, new_run_dir
+from kitchenledger.session import checkpoint_root, materialize, new_run_dir
 from kitchenledger.sources import exports as X
 from kitchenledger.sources.tables import Tables, load_tables
 from kitchenledger.streaming.hourly import run_hourly_orders
@@ -149,7 +149,7 @@ def check_constraints(spark, folder):
 def file_error_report(spark, folder):
     t = _t(spark, folder)
     b = RC.ExportBatch(t.export_files, t.export_lines, t.integrations)
-    recs = RC.records(b).checkpoint()
+    recs = RC.records(b).transform(materialize)
     violations = Q.record_violations(recs)
     detected = L.detect_integration(t.export_files, _headers(t), t.integrations)
     with_layout = detected.where(F.col("integration_id").isNotNull()).select("file_id")
@@ -196,7 +196,7 @@ def _run(spark: SparkSession, folder: str, on_error: str = "fail", t: Tables | N
     result.ledger = written.data_source_files
     if result.quarantine is not None:
         result.quarantine = spark.read.parquet(f"{out}/quarantine.parquet")
-    result.outcomes = result.outcomes.checkpoint()
+    result.outcomes = result.outcomes.transform(materialize)
     return result
 
 

@@ -39,6 +39,26 @@ class ExportBatch:
     def layouts_where(self, pred: Callable[[CompiledLayout], bool]) -> list[int]:
         return [lid for lid, c in self.compiled.items() if pred(c)]
 
+    def union_by_layout(self, build: Callable[[DataFrame, dict[int, CompiledLayout]], DataFrame | None]
+                        ) -> DataFrame | None:
+        """Union of ``build`` over each layout's own lines.
+
+        Each branch holds one layout's rules only, so its generated code stays
+        small; the layout filter reaches the file side of the header join, so
+        every line is still parsed by exactly one branch.
+        """
+        parts = []
+        for lid, comp in self.compiled.items():
+            part = build(self.lines.where(F.col("integration_id") == F.lit(lid)), {lid: comp})
+            if part is not None:
+                parts.append(part)
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
 
 # --- cell-level cleaning jobs ---------------------------------------------------------------
 
@@ -68,9 +88,21 @@ def _cell_rows(batch: ExportBatch, pick: Callable[[FieldRule], bool],
         return F.filter(F.array(*items), lambda s: s.isNotNull())
 
     fields = ", ".join(f"{k}: {t}" for k, t in types.items())
-    arr = batch.per_layout(structs, f"array<struct<column: string, {fields}>>")
-    return (batch.lines.select("file_id", "line_no", F.explode(arr).alias("c"))
-            .select("file_id", "line_no", "c.*"))
+    dtype = f"array<struct<column: string, {fields}>>"
+
+    def one(lines: DataFrame, compiled: dict[int, CompiledLayout]) -> DataFrame | None:
+        arr = structs(next(iter(compiled.values())))
+        if arr is None:
+            return None
+        return lines.select("file_id", "line_no", F.explode(arr.cast(dtype)).alias("c")).select(
+            "file_id", "line_no", "c.*")
+
+    out = batch.union_by_layout(one)
+    if out is None:
+        none = F.lit(None).cast(dtype)
+        out = batch.lines.limit(0).select("file_id", "line_no", F.explode(none).alias("c")).select(
+            "file_id", "line_no", "c.*")
+    return out
 
 
 def _no_default(f: FieldRule) -> bool:
@@ -189,11 +221,17 @@ def filter_required(batch: ExportBatch) -> DataFrame:
 def records(batch: ExportBatch) -> DataFrame:
     """Every data line shaped into the canonical fields, with skip reason and value-error flag.
 
-    Each field is cleaned once into a struct column of an inner projection; the
-    outer projection reads those columns for the value, the required check and
-    the error flag.
+    Each layout's lines are shaped by that layout's rules alone (one union
+    branch per layout). Each field is cleaned once into a struct column of an
+    inner projection; the outer projection reads those columns for the value,
+    the required check and the error flag.
     """
-    lines, staged = stage_layouts(batch.lines, batch.compiled)
+    shaped = batch.union_by_layout(_shape)
+    return shaped if shaped is not None else _shape(batch.lines.limit(0), {})
+
+
+def _shape(layout_lines: DataFrame, compiled: dict[int, CompiledLayout]) -> DataFrame:
+    lines, staged = stage_layouts(layout_lines, compiled)
 
     def P(build: Callable[[CompiledLayout], Column | None], dtype: str) -> Column:
         return by_layout(staged, build, dtype)

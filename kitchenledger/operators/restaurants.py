@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kitchenledger.functions.ids import assign_ids
+from kitchenledger.session import materialize
 
 REPLAY_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),          # 'assign' or 'final'
@@ -184,7 +185,7 @@ def resolve_restaurants(rows: DataFrame, restaurants: DataFrame, run_time: Colum
             .select("platform_id", F.col("restaurant_name").alias("name"),
                     _blank_to_null(F.col("restaurant_external_id")).alias("external_id"),
                     F.col("file_id").cast("bigint"), F.col("line_no").cast("bigint")))
-    rows = rows.checkpoint()
+    rows = rows.transform(materialize)
     dim = restaurants.select("id", "platform_id", "name", _blank_to_null(F.col("external_id")).alias("external_id"),
                              "created_at")
     failed: list[int] = []
@@ -192,7 +193,7 @@ def resolve_restaurants(rows: DataFrame, restaurants: DataFrame, run_time: Colum
     current = rows
     for _ in range(max_rounds):
         plain_final, plain_assign, marked, replayed = _resolve_once(current, dim)
-        replayed = replayed.checkpoint()
+        replayed = replayed.transform(materialize)
         losers = [(int(r["file_id"]), int(r["line_no"]))
                   for r in replayed.where("conflict").select("file_id", "line_no").collect()]
         if not losers:
@@ -214,7 +215,7 @@ def resolve_restaurants(rows: DataFrame, restaurants: DataFrame, run_time: Colum
     new = finals.where(F.col("restaurant_id").isNull())
     start = dim.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
     new_ids = assign_ids(new.select("platform_id", "name", "new_file_id", "new_line_no", "external_id"),
-                         "new_file_id", "new_line_no", start, name="new_id").checkpoint()
+                         "new_file_id", "new_line_no", start, name="new_id").transform(materialize)
     updates = finals.where(F.col("restaurant_id").isNotNull()).select(
         F.col("restaurant_id").alias("id"), F.col("name").alias("new_name"), F.col("external_id").alias("new_ext"))
     old = (dim.join(updates, "id", "left")
@@ -252,7 +253,7 @@ def restaurant_components(names: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     triples = (names.select("platform_id", "name",
                             F.when(F.col("external_id") != "", F.col("external_id")).alias("external_id"))
-               .distinct().checkpoint())
+               .distinct().transform(materialize))
     edges = triples.where(F.col("external_id").isNotNull())
     labels = triples.select("platform_id", "name").distinct().withColumn("label", F.col("name"))
     for _ in range(max_rounds):
@@ -263,7 +264,7 @@ def restaurant_components(names: DataFrame, max_rounds: int = 100) -> DataFrame:
         nxt = (labels.join(pulled, ["platform_id", "name"], "left")
                .select("platform_id", "name", F.least("label", F.coalesce("pulled", "label")).alias("label"),
                        F.coalesce(F.col("pulled") < F.col("label"), F.lit(False)).alias("moved"))
-               .checkpoint())
+               .transform(materialize))
         labels = nxt.drop("moved")
         if nxt.where("moved").limit(1).count() == 0:
             break

@@ -30,7 +30,7 @@ from kitchenledger.operators import quality as Q
 from kitchenledger.operators.layouts import detect_integration
 from kitchenledger.operators.records import ExportBatch, order_records, rating_records, records
 from kitchenledger.operators.restaurants import Resolution, resolve_restaurants
-from kitchenledger.session import checkpoint_root
+from kitchenledger.session import checkpoint_root, materialize
 from kitchenledger.sources.exports import file_fingerprint, file_headers
 from kitchenledger.sources.tables import Tables
 
@@ -75,12 +75,13 @@ def prepare(t: Tables) -> Prepared:
     checkpoint_root(spark)
     files, lines, integrations = t.export_files, t.export_lines, t.integrations
     headers = file_headers(lines.join(files.select("file_id"), "file_id", "left_semi"))
-    detected = detect_integration(files, headers, integrations).checkpoint()
-    fingerprints = file_fingerprint(files, lines).checkpoint()
-    decisions = A.skip_processed_files(detected, fingerprints, t.data_source_files).checkpoint()
+    detected = detect_integration(files, headers, integrations).transform(materialize)
+    fingerprints = file_fingerprint(files, lines).transform(materialize)
+    decisions = A.skip_processed_files(detected, fingerprints, t.data_source_files).transform(materialize)
     loading = decisions.where(F.col("decision") == "load").select("file_id")
     batch = ExportBatch(files.join(loading, "file_id", "left_semi"), lines, integrations, detected)
-    recs = records(batch).checkpoint()
+    batch.lines = materialize(batch.lines, "parsed-lines", partition_by="integration_id")
+    recs = records(batch).transform(materialize)
     return Prepared(detected, fingerprints, decisions, recs, batch)
 
 
@@ -118,7 +119,7 @@ def load(t: Tables, on_error: str = "fail", run_time: Column | None = None) -> L
         resolution = resolve_restaurants(_named(ok_orders).unionByName(_named(ok_ratings)), t.restaurants,
                                          run_time, drop_whole_file=True)
         audit = A.job_stats(p.decisions, p.fingerprints, t.export_files, stats,
-                            resolution.conflict_files).checkpoint()
+                            resolution.conflict_files).transform(materialize)
         done = audit.where(F.col("status") == "completed").select("file_id")
         ok_orders = ok_orders.join(done, "file_id", "left_semi")
         ok_ratings = ok_ratings.join(done, "file_id", "left_semi")
@@ -127,7 +128,7 @@ def load(t: Tables, on_error: str = "fail", run_time: Column | None = None) -> L
         refused = violations.select("file_id", "line_no", F.concat(F.lit("rule:"), "rule").alias("code"))
         errors = recs.where(F.col("skip_reason").isNull() & F.col("value_error")).select(
             "file_id", "line_no", F.lit("value_error").alias("code"))
-        bad = refused.unionByName(errors).checkpoint()
+        bad = refused.unionByName(errors).transform(materialize)
         ok_orders = orders_in.join(bad, ["file_id", "line_no"], "left_anti")
         ok_ratings = ratings_in.join(bad, ["file_id", "line_no"], "left_anti")
         resolution = resolve_restaurants(_named(ok_orders).unionByName(_named(ok_ratings)), t.restaurants,
@@ -141,16 +142,16 @@ def load(t: Tables, on_error: str = "fail", run_time: Column | None = None) -> L
             ok_orders = ok_orders.join(conflicts, ["file_id", "line_no"], "left_anti")
             ok_ratings = ok_ratings.join(conflicts, ["file_id", "line_no"], "left_anti")
         quarantine = (bad.groupBy("file_id", "line_no").agg(F.array_sort(F.collect_set("code")).alias("reasons"))
-                      .join(recs.select("file_id", "line_no", "line"), ["file_id", "line_no"])).checkpoint()
+                      .join(recs.select("file_id", "line_no", "line"), ["file_id", "line_no"])).transform(materialize)
         per_file = quarantine.groupBy("file_id").agg(F.count(F.lit(1)).alias("quarantined"))
         adjusted = (stats.join(per_file, "file_id", "left")
                     .select("file_id",
                             (F.col("error_rows") + F.coalesce(F.col("quarantined"), F.lit(0))).alias("error_rows"),
                             (F.col("kept_rows") - F.coalesce(F.col("quarantined"), F.lit(0))).alias("kept_rows"),
                             F.lit(0).alias("value_errors")))
-        audit = A.job_stats(p.decisions, p.fingerprints, t.export_files, adjusted).checkpoint()
+        audit = A.job_stats(p.decisions, p.fingerprints, t.export_files, adjusted).transform(materialize)
 
-    inc_orders = M.incoming_orders(ok_orders, resolution.assignments).checkpoint()
+    inc_orders = M.incoming_orders(ok_orders, resolution.assignments).transform(materialize)
     inc_ratings = M.incoming_ratings(ok_ratings, resolution.assignments)
     next_orders = M.upsert_orders(t.orders, inc_orders, run_time)
     next_ratings = M.upsert_ratings(t.ratings, inc_ratings, run_time)

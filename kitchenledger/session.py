@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -72,6 +72,21 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, label: str = "stage", partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and continue from the written copy.
+
+    This cuts lineage like a checkpoint (a lost executor never recomputes the
+    stages before it), but computes the plan only once and keeps the data
+    columnar, so later stages prune columns and push filters into the read.
+    With ``partition_by``, readers filtering on that column read only its
+    folders.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
 def local_path(path: str) -> str:
     """Strip a file: scheme so a path can be checked on a local file system."""
     return path[len("file:"):] if path.startswith("file:") else path
