@@ -159,12 +159,31 @@ def is_empty(c: Cleaned) -> Column:
     return v
 
 
+class _CleanedFields(dict):
+    """Field position -> Cleaned, built on first use (building expressions costs driver time)."""
+
+    def __init__(self, layout: Layout):
+        super().__init__()
+        self._rules = {f.position: f for f in layout.fields}
+
+    def __missing__(self, position: int) -> Cleaned:
+        rule = self._rules[position]
+        value = self[position] = clean_by_rule(cell_of(rule), rule)
+        return value
+
+    def items(self):
+        return [(p, self[p]) for p in self._rules]
+
+    def values(self):
+        return [self[p] for p in self._rules]
+
+
 class CompiledLayout:
     """A layout's mapping compiled to Column expressions over ``cells``."""
 
     def __init__(self, layout: Layout):
         self.layout = layout
-        self.cleaned = {f.position: clean_by_rule(cell_of(f), f) for f in layout.fields}
+        self.cleaned = _CleanedFields(layout)
 
     def staged(self) -> tuple[list[Column], CompiledLayout]:
         """Struct columns holding each field's cleaned value once, and a copy reading them.

@@ -84,7 +84,7 @@ def materialize(df: DataFrame, label: str = "stage", partition_by: str | None =
     path = new_run_dir(df.sparkSession, label)
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def local_path(path: str) -> str:
