@@ -77,3 +77,47 @@ def test_components(spark):
     got = {(r.platform_id, r.name): (r.component_name, r.component_size) for r in restaurant_components(names).collect()}
     assert got == {(1, "A"): ("A", 2), (1, "B"): ("A", 2), (1, "C"): ("C", 2), (1, "D"): ("C", 2),
                    (1, "E"): ("E", 1), (2, "A"): ("A", 1)}
+
+
+def test_components_match_union_find(spark):
+    import os
+
+    from conftest import sf_dir
+    path = os.path.join(sf_dir("sf0.01"), "restaurants.parquet")
+    names = spark.read.parquet(path).select("platform_id", "name", "external_id")
+    # Made-up extra links so that clusters of more than one name exist.
+    extra = spark.createDataFrame(
+        [(r.platform_id, r.name + " Express", r.external_id) for r in names.where("external_id IS NOT NULL").limit(20).collect()],
+        names.schema)
+    names = names.unionByName(extra)
+    rows = names.collect()
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    by_ext = {}
+    for r in rows:
+        node = (r.platform_id, r.name)
+        find(node)
+        if r.external_id:
+            key = (r.platform_id, r.external_id)
+            if key in by_ext:
+                a, b = find(by_ext[key]), find(node)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+            else:
+                by_ext[key] = node
+    groups = {}
+    for node in parent:
+        groups.setdefault(find(node), []).append(node)
+    want = {}
+    for members in groups.values():
+        smallest = min(m[1].encode("utf-8") for m in members).decode("utf-8")
+        for m in members:
+            want[m] = (smallest, len(members))
+    got = {(r.platform_id, r.name): (r.component_name, r.component_size)
+           for r in restaurant_components(names).collect()}
+    assert got == want
