@@ -45,3 +45,20 @@ def test_one_pass_equals_two_pass(spark):
     two = set(map(tuple, Q.check_constraints(RC.order_records(recs), RC.rating_records(recs)).collect()))
     assert one == two
     assert len(one) > 0
+
+
+def test_late_orders_match_plain_arithmetic(spark):
+    import datetime as dt
+
+    t = load_tables(spark, sf_dir("sf0.01"))
+    orders = RC.project_orders(RC.ExportBatch(t.export_files, t.export_lines, t.integrations))
+    received = {r.file_id: r.received_at for r in t.export_files.collect()}
+    want = set()
+    for r in orders.select("file_id", "line_no", "order_datetime").collect():
+        if r.order_datetime is None:
+            continue
+        got_at = received[r.file_id]
+        if r.order_datetime < got_at - dt.timedelta(days=30):
+            want.add((r.file_id, r.line_no, (got_at - r.order_datetime).days))
+    got = {(r.file_id, r.line_no, r.days_late) for r in Q.late_orders(orders, t.export_files).collect()}
+    assert got == want and len(want) > 0
