@@ -1,0 +1,18 @@
+"""The Spark session of the other tests."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pytest
+
+from kitchenledger.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = build_session("local[4]", 4, os.path.join(tempfile.mkdtemp(prefix="kl-llm-"), "checkpoints"))
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
