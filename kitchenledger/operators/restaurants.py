@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kitchenledger.functions.ids import assign_ids
+from kitchenledger.operators.graph import connected_components
 from kitchenledger.session import materialize
 
 REPLAY_SCHEMA = T.StructType([
@@ -243,31 +244,28 @@ def resolve_restaurants(rows: DataFrame, restaurants: DataFrame, run_time: Colum
     return Resolution(dimension, assignments, failed, renames, lost_records)
 
 
-def restaurant_components(names: DataFrame, max_rounds: int = 100) -> DataFrame:
+def restaurant_components(names: DataFrame) -> DataFrame:
     """Clusters of restaurant names linked through shared external ids, per platform.
 
-    ``names`` has platform_id, name, external_id (external_id may be null). Labels
-    propagate as the smallest name over name -> external id -> name hops until
-    nothing changes; each round is two aggregations, and lineage is cut with a
-    checkpoint every few rounds.
+    ``names`` has platform_id, name, external_id (external_id may be null or
+    blank, which links nothing). A cluster is named after its smallest name. Each
+    name is linked to the smallest name of every external id it appears with, and
+    the links are closed over chains of any length.
     """
     triples = (names.select("platform_id", "name",
                             F.when(F.col("external_id") != "", F.col("external_id")).alias("external_id"))
                .distinct().transform(materialize))
-    edges = triples.where(F.col("external_id").isNotNull())
-    labels = triples.select("platform_id", "name").distinct().withColumn("label", F.col("name"))
-    for _ in range(max_rounds):
-        via_ext = (edges.join(labels, ["platform_id", "name"])
-                   .groupBy("platform_id", "external_id").agg(F.min("label").alias("ext_label")))
-        pulled = (edges.join(via_ext, ["platform_id", "external_id"])
-                  .groupBy("platform_id", "name").agg(F.min("ext_label").alias("pulled")))
-        nxt = (labels.join(pulled, ["platform_id", "name"], "left")
-               .select("platform_id", "name", F.least("label", F.coalesce("pulled", "label")).alias("label"),
-                       F.coalesce(F.col("pulled") < F.col("label"), F.lit(False)).alias("moved"))
-               .transform(materialize))
-        labels = nxt.drop("moved")
-        if nxt.where("moved").limit(1).count() == 0:
-            break
-    sizes = labels.groupBy("platform_id", "label").agg(F.count(F.lit(1)).cast("int").alias("component_size"))
-    return (labels.join(sizes, ["platform_id", "label"])
-            .select("platform_id", "name", F.col("label").alias("component_name"), "component_size"))
+    shared = triples.where(F.col("external_id").isNotNull())
+    first = shared.groupBy("platform_id", "external_id").agg(F.min("name").alias("first_name"))
+    links = shared.join(first, ["platform_id", "external_id"]).select(
+        F.struct("platform_id", "name").alias("a"),
+        F.struct("platform_id", F.col("first_name").alias("name")).alias("b"))
+    linked = connected_components(links).select(
+        F.col("node.platform_id"), F.col("node.name"), F.col("component.name").alias("component_name"))
+    labels = (triples.select("platform_id", "name").distinct()
+              .join(linked, ["platform_id", "name"], "left")
+              .withColumn("component_name", F.coalesce("component_name", "name")))
+    sizes = labels.groupBy("platform_id", "component_name").agg(
+        F.count(F.lit(1)).cast("int").alias("component_size"))
+    return (labels.join(sizes, ["platform_id", "component_name"])
+            .select("platform_id", "name", "component_name", "component_size"))

@@ -81,15 +81,48 @@ def materialize(df: DataFrame, label: str = "stage", partition_by: str | None =
     With ``partition_by``, readers filtering on that column read only its
     folders.
     """
-    path = new_run_dir(df.sparkSession, label)
+    return _written(df, new_run_dir(df.sparkSession, label), partition_by)
+
+
+def _written(df: DataFrame, path: str, partition_by: str | None) -> DataFrame:
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme so a path can be checked on a local file system."""
-    return path[len("file:"):] if path.startswith("file:") else path
+class Stages:
+    """Intermediate tables of one job, removed when the job is done.
+
+    ``keep`` writes a table as Parquet in a folder of this job below the
+    checkpoint folder and returns the written copy; ``drop`` removes one such
+    copy early, and leaving the ``with`` block removes the rest. ``result``
+    writes a table that stays, so what it was computed from can go.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.label = spark, label
+        self._paths: dict[int, tuple[DataFrame, str]] = {}
+
+    def __enter__(self) -> Stages:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for df, _path in list(self._paths.values()):
+            self.drop(df)
+
+    def keep(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        path = new_run_dir(self.spark, self.label)
+        written = _written(df, path, partition_by)
+        self._paths[id(written)] = (written, path)
+        return written
+
+    def drop(self, df: DataFrame) -> None:
+        _, path = self._paths.pop(id(df))
+        target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+    def result(self, df: DataFrame) -> DataFrame:
+        return materialize(df, f"{self.label}-result")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -100,5 +133,5 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["SESSION_DEFAULTS", "apply_session_defaults", "build_session", "checkpoint_root",
-           "local_path", "new_run_dir", "path_exists"]
+__all__ = ["SESSION_DEFAULTS", "Stages", "apply_session_defaults", "build_session", "checkpoint_root",
+           "materialize", "new_run_dir", "path_exists"]
