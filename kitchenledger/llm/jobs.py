@@ -2,22 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitchenledger.llm import line_dedup, minhash
+from kitchenledger.llm import bpe, embedding_dedup, language_model, line_dedup, minhash, mixing, toxicity
+
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _digest(text: Column) -> Column:
+    return F.sha2(F.encode(text, "utf-8"), 256)
+
+
+def tokenizer_definition(spark: SparkSession) -> str:
+    """The vocabulary file in the folder that TOKENIZER_DIR names."""
+    return bpe.read_definition(spark, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+
+
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its lines, how many go because three documents or more hold them, and the digest of the rest."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     cleaned = line_dedup.clean_documents(line_dedup.build_index(docs, min_docs=3, min_chars=20), docs)
-    return cleaned.select("doc_id", "n_lines", "n_dropped",
-                          F.sha2(F.encode("text", "utf-8"), 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", _digest(F.col("text")).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document; a seventh of them, chosen by doc_id, is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_documents(_table(spark, folder, "documents"), held_out)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings with the same label whose cosine is 0.98 or more, and their groups."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"), cosine=0.98)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.OrdinalModel:
+    return toxicity.fit(toxicity.graded_labels(docs, labels))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of every document, and whether it counts as toxic."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.score(docs, toxicity_model(docs, _table(spark, folder, "labels"))).drop("text")
+
+
+def domain_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Domains of the labelled documents: their language and whether their quality is good."""
+    quality = F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    return labels.select("doc_id", quality.alias("quality")).join(docs.select("doc_id", "lang"), "doc_id").select(
+        "doc_id", F.concat_ws("/", "lang", "quality").alias("domain")).where(F.col("domain").contains("/"))
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that languages and qualities meet tempered weights."""
+    docs = _table(spark, folder, "documents")
+    labelled = domain_labels(docs, _table(spark, folder, "labels"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    return mixing.mix(rows, labelled, mixing.tempered_weights(labelled)).drop("row")
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and the text they decode to, as counts and digests."""
+    definition = tokenizer_definition(spark)
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    tokens = bpe.decode(bpe.encode(docs, definition).select("doc_id", "token_ids"), definition)
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                         _digest(listed).alias("ids_sha256"), _digest(F.col("decoded")).alias("decoded_sha256"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
