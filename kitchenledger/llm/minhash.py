@@ -142,7 +142,7 @@ def _candidate_links(stages: Stages, signed: DataFrame, threshold: float) -> Dat
     members = members.select("band", F.pmod(F.xxhash64("doc_id"), parts).alias("part"), "doc_id", "signature",
                              (parts > 1).alias("split"))
     own, link = threshold, 2 * threshold - 1 - OWN_MARGIN - LINK_MARGIN
-    found = stages.keep(members.repartition("band", "part").sortWithinPartitions("band", "part").mapInArrow(
+    found = stages.keep(members.repartition("band", "part").sortWithinPartitions("band", "part", "doc_id").mapInArrow(
         lambda batches: _follow_leaders(batches, own, link), "a long, b long, band long"))
     # The leaders of a band that was split into parts are tied together, whatever their similarity.
     leaders = found.where("band IS NOT NULL")
@@ -154,10 +154,12 @@ def _candidate_links(stages: Stages, signed: DataFrame, threshold: float) -> Dat
 def _follow_leaders(batches: Iterator[pa.RecordBatch], own: float, link: float) -> Iterator[pa.RecordBatch]:
     """Link each document of a band to the leaders that it resembles.
 
-    A document that resembles no leader closely becomes one. Rows come sorted
-    by band; only the leaders of the current band stay in memory.
+    A document that resembles no leader closely becomes one. A link between two
+    that are linked already is left out, so links grow with documents, not pairs.
+    Rows come sorted by band; only the leaders of the current band stay in memory.
     """
     group, docs, signs = None, np.zeros(0, np.int64), np.zeros((0, MINIMA * LOW_BITS // 64), np.uint64)
+    tied = np.zeros(0, np.int64)  # leaders with one number are linked already
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -180,23 +182,21 @@ def _follow_leaders(batches: Iterator[pa.RecordBatch], own: float, link: float)
         for g in np.flatnonzero(loose):
             lo, hi = bounds[g], bounds[g + 1]
             if group != (band[lo], part[lo]):
-                group, docs, signs = (band[lo], part[lo]), docs[:0], signs[:0]
-            owned = np.zeros(hi - lo, bool)
-            for leader, its in zip(docs, signs):
-                near = estimated_similarity(sign[lo:hi], its)
-                a.append(doc[lo:hi][near >= link])
-                b.append(np.full(len(a[-1]), leader))
-                owned |= near >= own
-            while not owned.all():
-                at = lo + int(np.argmin(owned))
-                docs, signs = np.append(docs, doc[at]), np.vstack([signs, sign[at:at + 1]])
-                if split[at]:
-                    bands.append((doc[at], band[at]))
-                near = estimated_similarity(sign[at:hi], sign[at])
-                a.append(doc[at:hi][near >= link])
-                b.append(np.full(len(a[-1]), doc[at]))
-                owned[at - lo:] |= near >= own
-                owned[at - lo] = True
+                group, docs, signs, tied = (band[lo], part[lo]), docs[:0], signs[:0], tied[:0]
+            rows = _Followers(doc[lo:hi], own, link)
+            for k, its in enumerate(signs):
+                rows.follow(0, estimated_similarity(sign[lo:hi], its), docs[k], tied, k)
+            while not rows.owned.all():
+                at = int(np.argmin(rows.owned))
+                docs, signs = np.append(docs, doc[lo + at]), np.vstack([signs, sign[lo + at:lo + at + 1]])
+                # A new leader stands with those that it followed itself.
+                tied = np.append(tied, rows.side[at] if rows.side[at] >= 0 else len(tied))
+                if split[lo + at]:
+                    bands.append((doc[lo + at], band[lo + at]))
+                rows.side[at], rows.owned[at] = tied[-1], True
+                rows.follow(at, estimated_similarity(sign[lo + at:hi], sign[lo + at]), docs[-1], tied, len(tied) - 1)
+            a += rows.a
+            b += rows.b
         a, b = np.concatenate(a), np.concatenate(b)
         a, b = a[a != b], b[a != b]
         yield pa.RecordBatch.from_arrays([
@@ -205,10 +205,37 @@ def _follow_leaders(batches: Iterator[pa.RecordBatch], own: float, link: float)
             pa.array([*[None] * len(a), *[int(x) for _, x in bands]], pa.int64())], ["a", "b", "band"])
 
 
+class _Followers:
+    """Documents of one band on their way past its leaders."""
+
+    def __init__(self, docs: np.ndarray, own: float, link: float):
+        self.docs, self.own, self.link = docs, own, link
+        self.owned = np.zeros(len(docs), bool)
+        self.side = np.full(len(docs), -1)  # the number of the leaders that a document is linked with
+        self.a: list[np.ndarray] = []
+        self.b: list[np.ndarray] = []
+
+    def follow(self, start: int, similarity: np.ndarray, leader: int, tied: np.ndarray, k: int) -> None:
+        """Link the documents from ``start`` on that resemble leader ``k``, and tie leaders that they join."""
+        near = np.flatnonzero(similarity >= self.link) + start
+        self.owned[start:] |= similarity >= self.own
+        new = near[self.side[near] < 0]
+        self.side[new] = tied[k]
+        sides, first = np.unique(self.side[near], return_index=True)
+        for side, bridge in zip(sides, near[first]):
+            if side != tied[k]:
+                new = np.append(new, bridge)
+                self.side[self.side == side] = tied[k]
+                tied[tied == side] = tied[k]
+        self.a.append(self.docs[new])
+        self.b.append(np.full(len(new), leader))
+
+
 def _confirmed_links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Links on full shingle sets that connect each true component of each cluster."""
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK)).alias("blocks"))
-    members = clusters.join(sizes, "cluster")
+    # Merged whatever its size, so that the plan is the same for any amount of text.
+    members = clusters.join(sizes, "cluster").hint("merge")
     sets = (docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
             .select("doc_id", "cluster", "blocks", "text")
             .mapInArrow(lambda batches: _full_sets(batches, words),

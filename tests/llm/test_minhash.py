@@ -73,3 +73,21 @@ def test_estimate_is_corrected_for_chance():
     a, b = rng.integers(0, 1 << 63, (2, 4000, 8), dtype=np.uint64)
     assert abs(minhash.estimated_similarity(a, b).mean()) < 0.01
     assert minhash.estimated_similarity(a, a).min() == 1
+
+
+def test_links_of_a_band_grow_with_documents_not_pairs():
+    import pyarrow as pa
+
+    # Made-up signatures: copies of one that drift apart, so that many of them become leaders.
+    rng = np.random.default_rng(2)
+    base, rows = rng.integers(0, 1 << 63, 8, dtype=np.uint64), []
+    for _ in range(400):
+        lanes = base.copy()
+        lanes[rng.integers(0, 8, 2)] = rng.integers(0, 1 << 63, 2, dtype=np.uint64)
+        rows.append(lanes.tobytes())
+    n = len(rows)
+    batch = pa.record_batch([pa.array([5] * n), pa.array([0] * n), pa.array(range(n)), pa.array(rows), pa.array([False] * n)],
+                            ["band", "part", "doc_id", "signature", "split"])
+    for parts in ([batch], [batch.slice(0, 150), batch.slice(150)]):
+        out = pa.Table.from_batches(minhash._follow_leaders(iter(parts), 0.85, 0.4)).to_pylist()
+        assert len(out) < 2 * n and {r["a"] for r in out} | {r["b"] for r in out} == set(range(n))
