@@ -248,7 +248,7 @@ def duration_struct(c: Column) -> Column:
             hh, mm = F.get(v, 0), F.get(v, 1)
             ss = F.coalesce(F.get(v, 2), F.lit(0))
             bad = (F.size(parts) > 3) | (hh < 0) | (mm < 0) | (mm > 59) | (ss < 0) | (ss > 59)
-            minutes = hh * 60 + mm + F.when(ss >= 30, F.lit(1)).otherwise(F.lit(0))
+            minutes = F.try_add(F.try_multiply(hh, F.lit(60)), mm + F.when(ss >= 30, F.lit(1)).otherwise(F.lit(0)))
             return _checked(F.when(~bad, minutes).try_cast("int"), bad)
 
         return let(nums, assess)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitchenledger.functions.ids import assign_ids
+from kitchenledger.operators.quality import money
 from kitchenledger.schemas import ORDER_VALUE_COLUMNS
 
 ORDER_KEY = ["platform_id", "platform_order_id"]
@@ -29,13 +30,13 @@ def _seq(existing: bool) -> Column:
 
 def incoming_orders(order_records: DataFrame, assignments: DataFrame) -> DataFrame:
     """Shaped order records as canonical rows: money rounded to 2 places, basket as integer."""
-    def money(c: str) -> Column:
-        return F.round(F.col(c).cast("decimal(38,10)"), 2).try_cast("decimal(10,2)").alias(c)
+    def stored(c: str) -> Column:
+        return money(F.col(c)).try_cast("decimal(10,2)").alias(c)
 
     return (order_records.join(assignments, ["file_id", "line_no"], "left")
             .select("file_id", "line_no", "platform_id", "platform_order_id", "restaurant_id", "order_status",
-                    "delivery_type", money("order_value"), F.col("basket_size").try_cast("int").alias("basket_size"),
-                    money("discount_amount"), "order_datetime", "restaurant_wait_time_minutes",
+                    "delivery_type", stored("order_value"), F.col("basket_size").try_cast("int").alias("basket_size"),
+                    stored("discount_amount"), "order_datetime", "restaurant_wait_time_minutes",
                     "total_delivery_time_minutes", "courier_wait_time_minutes", "prep_time_minutes",
                     "currency_code", "auto_accept_status"))
 
@@ -69,7 +70,7 @@ def incoming_ratings(rating_records: DataFrame, assignments: DataFrame) -> DataF
     """Shaped rating records as canonical rows, rating rounded to 2 places."""
     return (rating_records.join(assignments, ["file_id", "line_no"], "left")
             .select("file_id", "line_no", "restaurant_id", "platform_id", "platform_order_id",
-                    F.round(F.col("rating_value").cast("decimal(38,10)"), 2).try_cast("decimal(3,2)")
+                    money(F.col("rating_value")).try_cast("decimal(3,2)")
                     .alias("rating_value"), "rating_type", "comment", "rating_date"))
 
 

@@ -17,8 +17,13 @@ INT_MAX = 2147483647
 
 
 def money(c: Column) -> Column:
-    """A parsed number as the stored decimal: rounded to 2 places, halves away from zero."""
-    return F.round(c.cast("decimal(38,10)"), 2)
+    """A parsed number as a decimal rounded to 2 places, halves away from zero.
+
+    Numbers far beyond any stored range are drawn in to it, so they break the
+    range rules instead of the cast.
+    """
+    near = F.least(F.greatest(c, F.lit(-1e12)), F.lit(1e12))
+    return F.round(F.when(c.isNotNull(), near).cast("decimal(38,10)"), 2)
 
 
 def _rule(name: str, bad: Column) -> Column:

@@ -140,3 +140,8 @@ def test_csv_scan_matches_sequential_parser(spark, folder):
     got = {(r.file_id, r.line_no, r.column, r.cell) for r in scanned}
     assert len(scanned) == len(got)
     assert got == expected
+
+
+def test_endless_durations_do_not_stop_a_job(spark):
+    frame = spark.createDataFrame([("999999999999999999:00",), ("1:30",)], "c string")
+    assert [r.v.value for r in frame.select(C.duration_struct(F.col("c")).alias("v")).collect()] == [None, 90]

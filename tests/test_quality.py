@@ -22,6 +22,7 @@ def test_rules(spark):
         4: {"basket_size": 2.5}, 5: {"currency_code": "EURO"}, 6: {"order_value": 0.0},
         7: {"order_value": None, "basket_size": None, "discount_amount": None}, 8: {"prep_time_minutes": -3},
         9: {"order_value": 99999999.995}, 10: {"order_value": 99999999.994},
+        11: {"order_value": 1e30}, 12: {"discount_amount": -1e300},
     }
     names = [c.split()[0] for c in ORDER_COLS.split(", ")][2:]
     rows = []
@@ -35,7 +36,8 @@ def test_rules(spark):
     assert got == {("orders", 1, "order_value_range"), ("orders", 2, "order_value_range"),
                    ("orders", 3, "basket_size_range"), ("orders", 4, "basket_size_range"),
                    ("orders", 5, "currency_length"), ("orders", 8, "duration_range"),
-                   ("orders", 9, "order_value_range"), ("ratings", 1, "rating_range")}
+                   ("orders", 9, "order_value_range"), ("orders", 11, "order_value_range"),
+                   ("orders", 12, "discount_range"), ("ratings", 1, "rating_range")}
 
 
 def test_one_pass_equals_two_pass(spark):
