@@ -10,8 +10,8 @@ The order matters only where names and external ids interact, so the work is
 split:
 
 * A name that never shares an external id with another name, and has at most
-  one external id, is exactly one restaurant. Such "uncontested" names - the
-  bulk of the data, hot brands included - are resolved by aggregation and joins.
+  one external id, is exactly one restaurant. Such "uncontested" names are
+  resolved by aggregation and joins.
 * The remaining "contested" records are first run-length compressed in the JVM
   (a repeated record changes nothing), then replayed in order per platform with
   ``applyInPandas``. Only these compressed records enter Python.
