@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitchenledger.llm import bpe, embedding_dedup, language_model, line_dedup, minhash, mixing, toxicity
+from kitchenledger.llm import bpe, embedding_dedup, language_model, licenses, line_dedup, minhash, mixing, toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -32,6 +32,11 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", _digest(F.col("text")).alias("kept_sha256"))
 
 
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical digest of every document, and the known licence that its whole text is."""
+    return licenses.scan_licenses(_table(spark, folder, "documents"), licenses.known_licenses(spark))
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-likelihood of every document; a seventh of them, chosen by doc_id, is held out from training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
