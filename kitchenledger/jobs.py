@@ -221,7 +221,7 @@ def layout_load_summary(spark, folder):
 
 
 def job_stats(spark, folder):
-    return _run(spark, folder).audit
+    return _run(spark, folder).audit.drop("error_message")
 
 
 def record_files(spark, folder):

@@ -34,35 +34,44 @@ def skip_processed_files(detected: DataFrame, fingerprints: DataFrame, ledger: D
 
 
 def line_stats(lines_status: DataFrame) -> DataFrame:
-    """Per file: skipped lines, kept lines and kept lines with a value error."""
+    """Per file: lines that were skipped or refused, the other lines, and lines with a value error.
+
+    ``refused`` marks a line whose record breaks a rule of the canonical tables.
+    """
     skipped = F.col("skip_reason").isNotNull()
+    left_out = skipped | F.col("refused")
     return lines_status.groupBy("file_id").agg(
-        F.count_if(skipped).alias("error_rows"),
-        F.count_if(~skipped).alias("kept_rows"),
+        F.count_if(left_out).alias("error_rows"),
+        F.count_if(~left_out).alias("kept_rows"),
         F.count_if(~skipped & F.col("value_error")).alias("value_errors"))
 
 
 def job_stats(decisions: DataFrame, fingerprints: DataFrame, export_files: DataFrame, stats: DataFrame,
-              conflict_files: list[int] | None = None) -> DataFrame:
+              conflict_files: DataFrame | None = None) -> DataFrame:
     """One audit row per file that the run loads, with counts and status.
 
-    total_rows = lines - 1; error_rows = skipped data lines; processed_rows =
-    inserted_rows = the other data lines. A file fails when a kept line has a
-    value error or it lost a restaurant name conflict.
+    total_rows = lines - 1; error_rows = data lines skipped or refused;
+    processed_rows = inserted_rows = the other data lines. A file fails when a
+    line that was not skipped has a value error or when it lost a restaurant name
+    conflict; ``error_message`` says which.
     """
-    lost = F.col("file_id").isin(*conflict_files) if conflict_files else F.lit(False)
     loaded = (decisions.where(F.col("decision") == "load").select("file_id", "integration_id")
               .join(fingerprints.select("file_id", "line_count"), "file_id")
               .join(export_files.select("file_id", "file_path"), "file_id")
               .join(stats, "file_id", "left"))
+    if conflict_files is None:
+        loaded = loaded.withColumn("lost", F.lit(False))
+    else:
+        loaded = loaded.join(conflict_files.withColumn("lost", F.lit(True)), "file_id", "left")
     kept = F.coalesce(F.col("kept_rows"), F.lit(0))
-    failed = (F.coalesce(F.col("value_errors"), F.lit(0)) > 0) | lost
+    message = (F.when(F.col("value_errors") > 0, F.concat(F.col("value_errors"), F.lit(" lines with unreadable values")))
+               .when(F.col("lost"), F.lit("a restaurant was renamed to a name that another one holds")))
     return loaded.select(
         "file_id", "integration_id", "file_path",
-        F.when(failed, F.lit("failed")).otherwise(F.lit("completed")).alias("status"),
+        F.when(message.isNotNull(), "failed").otherwise("completed").alias("status"),
         (F.col("line_count") - 1).cast("bigint").alias("total_rows"),
         kept.cast("bigint").alias("processed_rows"), kept.cast("bigint").alias("inserted_rows"),
-        F.coalesce(F.col("error_rows"), F.lit(0)).cast("bigint").alias("error_rows"))
+        F.coalesce(F.col("error_rows"), F.lit(0)).cast("bigint").alias("error_rows"), message.alias("error_message"))
 
 
 def append_jobs(jobs: DataFrame, audit: DataFrame, run_time: Column) -> tuple[DataFrame, DataFrame]:
@@ -74,7 +83,7 @@ def append_jobs(jobs: DataFrame, audit: DataFrame, run_time: Column) -> tuple[Da
     new = assign_ids(audit, "file_id", None, start, name="id")
     rows = new.select(
         "id", "integration_id", "file_path", "status", "total_rows", "processed_rows", "inserted_rows",
-        "error_rows", F.lit(None).cast("string").alias("error_message"),
+        "error_rows", "error_message",
         run_time.cast("timestamp_ntz").alias("started_at"),
         F.when(F.col("status").isin("completed", "failed"), run_time.cast("timestamp_ntz")).alias("completed_at"))
     return jobs.select(*rows.columns).unionByName(rows), new.select("file_id", F.col("id").alias("job_id"))

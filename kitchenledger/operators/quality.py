@@ -73,8 +73,8 @@ def check_constraints(orders: DataFrame, ratings: DataFrame) -> DataFrame:
     return o.unionByName(r)
 
 
-def record_violations(recs: DataFrame) -> DataFrame:
-    """``check_constraints`` over shaped records in one pass (orders and ratings together).
+def broken_rules(recs: DataFrame) -> Column:
+    """array<struct<source, rule>> of the rules that each shaped record breaks, as an order or as a rating.
 
     ``recs`` is the output of ``records``: a kept line of an order layout is an
     order record, and a kept line of a rating layout with a numeric rating and
@@ -89,9 +89,13 @@ def record_violations(recs: DataFrame) -> DataFrame:
     def tagged(source: str, rules: Column) -> Column:
         return F.transform(rules, lambda r: F.struct(F.lit(source).alias("source"), r.alias("rule")))
 
-    both = F.concat(F.when(is_order, tagged("orders", order_violations(recs))).otherwise(empty),
+    return F.concat(F.when(is_order, tagged("orders", order_violations(recs))).otherwise(empty),
                     F.when(is_rating, tagged("ratings", rating_violations(recs))).otherwise(empty))
-    return (recs.select("file_id", "line_no", F.explode(both).alias("v"))
+
+
+def record_violations(recs: DataFrame) -> DataFrame:
+    """``check_constraints`` over shaped records in one pass (orders and ratings together)."""
+    return (recs.select("file_id", "line_no", F.explode(broken_rules(recs)).alias("v"))
             .select(F.col("v.source").alias("source"), "file_id", "line_no", F.col("v.rule").alias("rule")))
 
 

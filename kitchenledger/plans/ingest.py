@@ -1,15 +1,16 @@
 """The load pipeline: export files in, next canonical tables, audit rows and ledger out.
 
-Stages (each a DataFrame job; only file ids of losing files and layout
-definitions ever reach the driver):
+Stages (each a DataFrame job; only layout definitions ever reach the driver):
 
 1. Fingerprint every file and detect its layout (one row per file).
 2. Decide which files load: content already in the ledger for the same layout,
    and later copies within the batch, are skipped before any row is parsed.
 3. Parse and shape the records of the loading files in one projection, then
    checkpoint them, so every later stage reads the shaped records once.
-4. Files with value errors fail (``on_error='fail'``) or their bad records are
-   quarantined (``on_error='quarantine'``).
+4. Records that break a rule of the canonical tables are left out and written
+   to ``refused`` with the rule, and files with value errors fail
+   (``on_error='fail'``); or all bad records are quarantined
+   (``on_error='quarantine'``).
 5. Resolve restaurants in row order, merge orders and ratings, append job rows
    and, last, the ledger rows of completed files.
 
@@ -52,6 +53,7 @@ class LoadResult:
     quarantine: DataFrame | None = None
     platforms: DataFrame | None = None
     integrations: DataFrame | None = None
+    refused: DataFrame | None = None  # source, file_id, line_no, rule of records left out of a load that does not quarantine
 
     def tables(self) -> dict[str, DataFrame]:
         return {"restaurants": self.restaurants, "delivery_orders": self.orders, "ratings": self.ratings,
@@ -107,40 +109,39 @@ def load(t: Tables, on_error: str = "fail", run_time: Column | None = None) -> L
     run_time = run_time if run_time is not None else F.localtimestamp()
     p = prepare(t)
     recs = p.recs
-    orders_in = order_records(recs)
-    ratings_in = rating_records(recs)
-    stats = A.line_stats(recs)
-    quarantine = None
+    quarantine = refused = None
 
     if on_error == "fail":
+        checked = recs.withColumn("refused", F.size(Q.broken_rules(recs)) > 0)
+        refused = Q.record_violations(recs)
+        orders_in, ratings_in = (shaped(checked.where(~F.col("refused"))) for shaped in (order_records, rating_records))
+        stats = A.line_stats(checked)
         bad_files = stats.where(F.col("value_errors") > 0).select("file_id")
         ok_orders = orders_in.join(bad_files, "file_id", "left_anti")
         ok_ratings = ratings_in.join(bad_files, "file_id", "left_anti")
-        resolution = resolve_restaurants(_named(ok_orders).unionByName(_named(ok_ratings)), t.restaurants,
-                                         run_time, drop_whole_file=True)
+        resolution = resolve_restaurants(_named(ok_orders, ok_ratings), t.restaurants, run_time,
+                                         drop_whole_file=True)
         audit = A.job_stats(p.decisions, p.fingerprints, t.export_files, stats,
                             resolution.conflict_files).transform(materialize)
         done = audit.where(F.col("status") == "completed").select("file_id")
         ok_orders = ok_orders.join(done, "file_id", "left_semi")
         ok_ratings = ok_ratings.join(done, "file_id", "left_semi")
     else:
-        violations = Q.check_constraints(orders_in, ratings_in)
-        refused = violations.select("file_id", "line_no", F.concat(F.lit("rule:"), "rule").alias("code"))
+        orders_in, ratings_in = order_records(recs), rating_records(recs)
+        stats = A.line_stats(recs.withColumn("refused", F.lit(False)))
+        broken = Q.record_violations(recs).select("file_id", "line_no", F.concat(F.lit("rule:"), "rule").alias("code"))
         errors = recs.where(F.col("skip_reason").isNull() & F.col("value_error")).select(
             "file_id", "line_no", F.lit("value_error").alias("code"))
-        bad = refused.unionByName(errors).transform(materialize)
+        bad = broken.unionByName(errors).transform(materialize)
         ok_orders = orders_in.join(bad, ["file_id", "line_no"], "left_anti")
         ok_ratings = ratings_in.join(bad, ["file_id", "line_no"], "left_anti")
-        resolution = resolve_restaurants(_named(ok_orders).unionByName(_named(ok_ratings)), t.restaurants,
-                                         run_time, drop_whole_file=False)
-        lost = resolution.conflict_records
-        if lost:
-            spark = t.spark
-            conflicts = spark.createDataFrame(lost, "file_id bigint, line_no bigint").withColumn(
-                "code", F.lit("name_conflict"))
-            bad = bad.unionByName(conflicts)
-            ok_orders = ok_orders.join(conflicts, ["file_id", "line_no"], "left_anti")
-            ok_ratings = ok_ratings.join(conflicts, ["file_id", "line_no"], "left_anti")
+        resolution = resolve_restaurants(_named(ok_orders, ok_ratings), t.restaurants, run_time,
+                                         drop_whole_file=False)
+        conflicts = resolution.conflict_records.select(
+            "file_id", F.col("line_no").cast("int").alias("line_no"), F.lit("name_conflict").alias("code"))
+        bad = bad.unionByName(conflicts)
+        ok_orders = ok_orders.join(conflicts, ["file_id", "line_no"], "left_anti")
+        ok_ratings = ok_ratings.join(conflicts, ["file_id", "line_no"], "left_anti")
         quarantine = (bad.groupBy("file_id", "line_no").agg(F.array_sort(F.collect_set("code")).alias("reasons"))
                       .join(recs.select("file_id", "line_no", "line"), ["file_id", "line_no"])).transform(materialize)
         per_file = quarantine.groupBy("file_id").agg(F.count(F.lit(1)).alias("quarantined"))
@@ -158,11 +159,13 @@ def load(t: Tables, on_error: str = "fail", run_time: Column | None = None) -> L
     jobs, job_ids = A.append_jobs(t.ingestion_jobs, audit, run_time)
     ledger = A.record_files(t.data_source_files, audit, p.fingerprints, job_ids, run_time)
     return LoadResult(_outcomes(t.export_files, p, audit), resolution.dimension, next_orders, next_ratings, jobs,
-                      ledger, audit, resolution, inc_orders, quarantine, t.platforms, t.integrations)
+                      ledger, audit, resolution, inc_orders, quarantine, t.platforms, t.integrations, refused)
 
 
-def _named(recs: DataFrame) -> DataFrame:
-    return recs.select("platform_id", "restaurant_name", "restaurant_external_id", "file_id", "line_no")
+def _named(orders: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The restaurant of each record, once for a line that feeds both tables."""
+    columns = ["platform_id", "restaurant_name", "restaurant_external_id", "file_id", "line_no"]
+    return orders.select(*columns).unionByName(ratings.where(~F.col("feeds_orders")).select(*columns))
 
 
 def write_tables(result: LoadResult, folder: str, spark: SparkSession | None = None) -> str:
@@ -177,8 +180,9 @@ def write_tables(result: LoadResult, folder: str, spark: SparkSession | None = N
         if name == "delivery_orders":
             df = df.sortWithinPartitions("platform_id", "platform_order_id")
         df.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if result.quarantine is not None:
-        result.quarantine.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/quarantine.parquet")
+    for name, df in (("quarantine", result.quarantine), ("refused", result.refused)):
+        if df is not None:
+            df.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{name}.parquet")
     return folder
 
 

@@ -125,13 +125,12 @@ class Stages:
         return materialize(df, f"{self.label}-result")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through Hadoop's file system (works for any scheme)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, through Hadoop's file system (works for any scheme)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
 
 
 __all__ = ["SESSION_DEFAULTS", "Stages", "apply_session_defaults", "build_session", "checkpoint_root",
-           "materialize", "new_run_dir", "path_exists"]
+           "matching_paths", "materialize", "new_run_dir"]

@@ -4,19 +4,23 @@ A Structured Streaming query watches the ``export_files`` table; every
 micro-batch of newly delivered files goes through ``foreachBatch`` into the
 same load as a batch run (``plans.ingest.load``), against the latest committed
 warehouse snapshot. Files of a micro-batch are processed in arrival order
-(received_at, then file_id). Each micro-batch writes a new snapshot folder and
-then a commit marker; a restarted query resumes from its checkpoint, skips any
-micro-batch whose marker exists, and the processed-file ledger makes a file
+(received_at, then file_id). Each attempt at a micro-batch writes a snapshot
+folder of its own and then a commit marker. What a crash leaves half-written is
+never read: a marker counts once it is complete, and only a snapshot that a
+marker names is used. A restarted query resumes from its checkpoint, skips any
+micro-batch that is committed, and the processed-file ledger makes a file
 delivered again a no-op.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitchenledger.plans import ingest as I
-from kitchenledger.session import path_exists
+from kitchenledger.session import matching_paths
 from kitchenledger.sources.tables import Tables, load_tables
 from kitchenledger.streaming.hourly import exact_file_glob
 
@@ -24,12 +28,18 @@ WAREHOUSE_TABLES = ("platforms", "integrations", "restaurants", "delivery_orders
                     "data_source_files")
 
 
+def _committed(spark: SparkSession, out_dir: str, epoch: int | str = "*") -> list[str]:
+    """Markers of committed micro-batches: those whose write was completed."""
+    done = matching_paths(spark, f"{out_dir}/commits/epoch={epoch}/attempt=*/_SUCCESS")
+    return [path.removesuffix("/_SUCCESS") for path in done]
+
+
 def _latest_snapshot(spark: SparkSession, out_dir: str, initial: str) -> str:
-    commits = f"{out_dir}/commits"
-    if not path_exists(spark, commits):
+    markers = _committed(spark, out_dir)
+    if not markers:
         return initial
-    last = spark.read.parquet(commits).orderBy(F.desc("epoch")).limit(1).collect()
-    return last[0]["folder"] if last else initial
+    latest = max(markers, key=lambda path: int(path.split("/epoch=")[-1].split("/")[0]))
+    return spark.read.parquet(latest).first()["folder"]
 
 
 def in_arrival_order(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,16 +67,15 @@ def run_streaming_ingest(spark: SparkSession, folder: str, out_dir: str, files_p
     lines = spark.read.parquet(f"{folder.rstrip('/')}/export_lines.parquet")
 
     def process(batch: DataFrame, epoch: int) -> None:
-        marker = f"{out_dir}/commits/epoch={epoch}"
-        if path_exists(spark, marker):
+        if _committed(spark, out_dir, epoch):
             return
         current = load_tables(spark, _latest_snapshot(spark, out_dir, folder))
         files, batch_lines = in_arrival_order(batch, lines.join(batch.select("file_id"), "file_id", "left_semi"))
         t = current.with_table("export_files", files).with_table("export_lines", batch_lines)
         result = I.load(t)
-        snapshot = f"{out_dir}/snapshots/epoch={epoch}"
-        I.write_tables(result, snapshot)
-        spark.createDataFrame([(snapshot,)], "folder string").write.parquet(marker)
+        attempt = f"epoch={epoch}/attempt={uuid.uuid4().hex}"
+        snapshot = I.write_tables(result, f"{out_dir}/snapshots/{attempt}")
+        spark.createDataFrame([(snapshot,)], "folder string").write.parquet(f"{out_dir}/commits/{attempt}")
 
     query = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
              .parquet(exact_file_glob(folder.rstrip("/"), "export_files.parquet"))

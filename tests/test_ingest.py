@@ -42,7 +42,7 @@ FILES = {
 }
 
 
-def build_folder(spark, files=FILES) -> str:
+def build_folder(spark, files=FILES, received=None) -> str:
     folder = tempfile.mkdtemp(prefix="kl-golden-")
     src = sf_dir("sf0.001")
     spark.read.parquet(os.path.join(src, "platforms.parquet")).where("id <= 3").write.parquet(
@@ -54,7 +54,7 @@ def build_folder(spark, files=FILES) -> str:
                          ("data_source_files", LEDGER_SCHEMA)]:
         spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
     spark.createDataFrame(
-        [(fid, f"/in/file{fid}.csv", dt.datetime(2024, 4, 10), None) for fid in files],
+        [(fid, f"/in/file{fid}.csv", (received or {}).get(fid, dt.datetime(2024, 4, 10)), None) for fid in files],
         "file_id bigint, file_path string, received_at timestamp_ntz, requested_layout string",
     ).write.parquet(f"{folder}/export_files.parquet")
     spark.createDataFrame(
@@ -150,3 +150,20 @@ def test_one_batch_equals_file_by_file(spark, golden):
         map(tuple, whole.orders.select(*cols).collect()))
     assert sorted((r.name, r.external_id) for r in t.restaurants.collect()) == sorted(
         (r.name, r.external_id) for r in whole.restaurants.collect())
+
+
+def test_refused_records_and_failed_files(spark):
+    """Made-up files: one with a negative order value, one with a duration that cannot be read."""
+    row = "Wok,X1,{},completed,1,,{},2,GBP,2024-04-03 12:00:00,1.5,{},30,12,Delivery"
+    folder = build_folder(spark, {1: [FILES[2][0], row.format("A1", "20.00", 3), row.format("A2", "-5.00", 3)],
+                                  2: [FILES[2][0], row.format("A3", "20.00", "1:xx")]})
+    result = I.load(load_tables(spark, folder))
+    assert [r.platform_order_id for r in result.orders.collect()] == ["A1"]
+    assert [tuple(r) for r in result.refused.collect()] == [("orders", 1, 3, "order_value_range")]
+    jobs = {r.file_path: (r.status, r.processed_rows, r.error_rows, r.error_message) for r in result.jobs.collect()}
+    assert jobs == {"/in/file1.csv": ("completed", 1, 1, None),
+                    "/in/file2.csv": ("failed", 1, 0, "1 lines with unreadable values")}
+    held_back = I.load(load_tables(spark, folder), on_error="quarantine").quarantine
+    assert dict(held_back.dtypes)["line_no"] == "int"
+    assert sorted((r.file_id, r.line_no, r.reasons) for r in held_back.collect()) == [
+        (1, 3, ["rule:order_value_range"]), (2, 2, ["value_error"])]

@@ -43,7 +43,7 @@ def run_spark(spark, rows, dim):
     res = resolve_restaurants(recs, current)
     assigned = {r.file_id: r.restaurant_id for r in res.assignments.collect()}
     final = {r.id: (r.name, r.external_id) for r in res.dimension.collect()}
-    return assigned, final, res.conflict_files
+    return assigned, final, sorted(r.file_id for r in res.conflict_files.collect())
 
 
 @pytest.mark.parametrize("rows,ids,final,lost", [
@@ -70,6 +70,56 @@ def test_random_rows_match_sequential_model(spark):
         assert got_final == want_final, rows
 
 
+def by_files(rows, whole_files):
+    """Plain model over (file_id, line_no, name, external_id) rows, restarted without what each first conflict costs."""
+    lost = set()
+    while True:
+        kept = [r for r in rows if r[0] not in lost and r[:2] not in lost]
+        holders, names, ids = {}, {}, {}
+        for file_id, line_no, name, ext in kept:
+            key = holders.get(ext) if ext else None
+            if key is not None and names[key] != name:
+                if name in names.values():
+                    lost.add(file_id if whole_files else (file_id, line_no))
+                    break
+                names[key] = name
+            elif key is None:
+                key = next((k for k, n in names.items() if n == name), None)
+                if key is None:
+                    key = (file_id, line_no)
+                    names[key] = name
+                if ext:
+                    holders = {e: k for e, k in holders.items() if k != key} | {ext: key}
+            ids[file_id, line_no] = key
+        else:
+            return lost, ids, sorted((n, next((e for e, k in holders.items() if k == key), None)) for key, n in names.items())
+
+
+@pytest.mark.parametrize("whole_files", [True, False])
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_conflicts_across_clusters_match_plain_model(spark, whole_files, seed):
+    """Made-up files of several lines over separate groups of names, with far more than fifty conflicts."""
+    rng = random.Random(seed)
+    rows = []
+    for file_id in range(1, 181):
+        for line_no in range(2, 2 + rng.choice([1, 2, 4])):
+            group = rng.choice("PQR")
+            rows.append((file_id, line_no, group + rng.choice("abc"), rng.choice([None, group + "1", group + "2", group + "3"])))
+    given = spark.createDataFrame(
+        [(1, name, ext, file_id, line_no) for file_id, line_no, name, ext in rows],
+        "platform_id bigint, restaurant_name string, restaurant_external_id string, file_id bigint, line_no int")
+    res = resolve_restaurants(given, spark.createDataFrame([], RESTAURANTS_SCHEMA), drop_whole_file=whole_files)
+    lost, ids, final = by_files(rows, whole_files)
+    assert len(lost) > 50
+    got_lost = ([r.file_id for r in res.conflict_files.collect()] if whole_files
+                else [(r.file_id, r.line_no) for r in res.conflict_records.collect()])
+    assert sorted(got_lost) == sorted(lost)
+    assert sorted((r.name, r.external_id) for r in res.dimension.collect()) == final
+    got = {(r.file_id, r.line_no): r.restaurant_id for r in res.assignments.collect()}
+    numbers = {key: n for n, key in enumerate(sorted(set(ids.values())), 1)}
+    assert got == {record: numbers[key] for record, key in ids.items()}
+
+
 def test_components(spark):
     names = spark.createDataFrame(
         [(1, "B", "x"), (1, "A", "x"), (1, "C", "y"), (1, "D", "y"), (1, "D", "z"), (1, "E", None), (2, "A", "x")],

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
+
+import pytest
 
 from kitchenledger.plans import ingest as I
 from kitchenledger.sources.tables import load_tables
 from kitchenledger.streaming.ingest import run_streaming_ingest
-from test_ingest import build_folder
+from test_ingest import FILES, build_folder
 
 KEY = ["platform_id", "platform_order_id", "restaurant_id", "order_status", "order_value", "order_datetime"]
 
@@ -24,3 +28,25 @@ def test_stream_equals_batch_and_restart_changes_nothing(spark):
     assert sorted(map(tuple, again.orders.select(*KEY).collect())) == sorted(
         map(tuple, first.orders.select(*KEY).collect()))
     assert again.ingestion_jobs.count() == first.ingestion_jobs.count() == 4
+
+
+def test_resumes_after_crashes_and_follows_arrival(spark, monkeypatch):
+    """Made-up file 1 arrives after file 2, and the first run breaks off with its snapshot half written."""
+    head = FILES[2][0]
+    row = "Wok,X1,A1,completed,1,,{},2,GBP,2024-04-03 12:00:00,1.5,3,30,12,Delivery"
+    folder = build_folder(spark, {1: [head, row.format("20.00")], 2: [head, row.format("10.00")]},
+                          {1: dt.datetime(2024, 4, 12), 2: dt.datetime(2024, 4, 11)})
+    out = os.path.join(tempfile.mkdtemp(prefix="kl-stream-"), "run")
+
+    def broken(result, target):
+        result.restaurants.write.parquet(f"{target}/restaurants.parquet")
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(I, "write_tables", broken)
+        with pytest.raises(Exception, match="made-up crash"):
+            run_streaming_ingest(spark, folder, out)
+    os.makedirs(f"{out}/commits/epoch=0/attempt=unfinished/_temporary")
+    done = run_streaming_ingest(spark, folder, out)
+    assert [(r.platform_order_id, r.order_value) for r in done.orders.collect()] == [("A1", Decimal("20.00"))]
+    assert done.ingestion_jobs.count() == 2
