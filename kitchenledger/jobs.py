@@ -64,6 +64,8 @@ def approx_top_restaurants(spark, folder): return R.approx_top_restaurants(_t(sp
 def analyse_report(spark, folder): return R.analyse_report(_t(spark, folder))
 def brand_scorecard(spark, folder): return R.brand_scorecard(_t(spark, folder))
 def platform_monthly_trend(spark, folder): return R.platform_monthly_trend(_t(spark, folder))
+def platform_review_coverage(spark, folder): return R.platform_review_coverage(_t(spark, folder))
+def failure_streaks(spark, folder): return R.failure_streaks(_t(spark, folder))
 
 
 # --- layouts and files ----------------------------------------------------------------------
@@ -167,6 +169,11 @@ def late_orders(spark, folder):
     return Q.late_orders(RC.project_orders(b), t.export_files)
 
 
+def file_arrival_lag(spark, folder):
+    t = _t(spark, folder)
+    return Q.file_arrival_lag(RC.project_orders(_batch(spark, folder)), t.export_files)
+
+
 def restaurant_components(spark, folder):
     t = _t(spark, folder)
     checkpoint_root(spark)

@@ -129,3 +129,23 @@ def late_orders(orders: DataFrame, export_files: DataFrame, days: int = 30) -> D
     return late.select("file_id", "line_no", "platform_id", "platform_order_id", "order_datetime", "received_at",
                        F.timestamp_diff("DAY", F.col("order_datetime"), F.col("received_at")).cast("int")
                        .alias("days_late"))
+
+
+def file_arrival_lag(orders: DataFrame, export_files: DataFrame) -> DataFrame:
+    """Per platform, how many days after its newest order a file arrives.
+
+    Orders dated after the arrival are passed over and counted. Orders are
+    reduced to one row per file before files are compared.
+    """
+    known = F.col("order_datetime") <= F.col("received_at")
+    per_file = (orders.where(F.col("order_datetime").isNotNull()).select("file_id", "platform_id", "order_datetime")
+                .join(export_files.select("file_id", "received_at"), "file_id")
+                .groupBy("platform_id", "file_id", "received_at")
+                .agg(F.max(F.when(known, F.col("order_datetime"))).alias("newest"), F.count_if(~known).alias("future")))
+    lag = F.timestamp_diff("MICROSECOND", F.col("newest"), F.col("received_at")) / F.lit(86_400_000_000)
+    return (per_file.withColumn("lag", lag).groupBy("platform_id")
+            .agg(F.count("lag").alias("n_files"), F.min("lag").alias("min_days"),
+                 F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").alias("median_days"),
+                 F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY lag)").alias("p95_days"),
+                 F.max("lag").alias("max_days"), F.sum("future").alias("future_orders"))
+            .where("n_files > 0"))

@@ -812,3 +812,67 @@ SELECT *, CAST(total_revenue - LAG(total_revenue) OVER (PARTITION BY platform_id
           AS DECIMAL(20,2)) AS revenue_change
 FROM m
 """
+
+
+def platform_review_coverage(t: Tables) -> DataFrame:
+    """Per platform and month, the share of completed orders that received a rating.
+
+    Ratings are reduced to distinct order keys first, so an order counts once
+    however many ratings it has.
+    """
+    key = ["platform_id", "platform_order_id"]
+    rated = t.ratings.select(*key).where(F.col("platform_order_id").isNotNull()).distinct().withColumn("rated", F.lit(1))
+    completed = (t.orders.where((F.col("order_status") == "COMPLETED") & F.col("order_datetime").isNotNull())
+                 .select(*key, F.date_trunc("month", "order_datetime").cast("date").alias("month")))
+    return (completed.join(rated, key, "left").groupBy("platform_id", "month")
+            .agg(F.count(F.lit(1)).alias("completed_orders"), F.count("rated").alias("rated_orders"))
+            .withColumn("coverage", F.col("rated_orders") / F.col("completed_orders")))
+
+
+PLATFORM_REVIEW_COVERAGE_SQL = """
+SELECT platform_id, CAST(date_trunc('month', order_datetime) AS DATE) AS month, COUNT(*) AS completed_orders,
+       COUNT(*) FILTER (WHERE rated) AS rated_orders,
+       CAST(COUNT(*) FILTER (WHERE rated) AS DOUBLE) / COUNT(*) AS coverage
+FROM (SELECT o.*, EXISTS (SELECT 1 FROM ratings r WHERE r.platform_id = o.platform_id
+                          AND r.platform_order_id = o.platform_order_id) AS rated FROM delivery_orders o)
+WHERE order_status = 'COMPLETED' AND order_datetime IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def failure_streaks(t: Tables, n: int = 3) -> DataFrame:
+    """Runs of at least ``n`` failed orders of a restaurant with no other order between them.
+
+    Failed orders of one run have the same number of other orders before them.
+    That number is counted within each day and added to the count of the days
+    before, so no task sorts all orders of a busy restaurant. Orders without a
+    time or a restaurant are left out.
+    """
+    orders = (t.orders.where(F.col("order_datetime").isNotNull() & F.col("restaurant_id").isNotNull())
+              .select("restaurant_id", "id", "order_datetime", "order_value", F.to_date("order_datetime").alias("day"),
+                      F.coalesce(_failed(), F.lit(False)).alias("failed")))
+    others = F.when(F.col("failed"), 0).otherwise(1)
+    so_far = Window.partitionBy("restaurant_id", "day").orderBy("order_datetime", "id")
+    earlier = Window.partitionBy("restaurant_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (orders.groupBy("restaurant_id", "day").agg(F.sum(others).alias("others"))
+            .select("restaurant_id", "day", F.coalesce(F.sum("others").over(earlier), F.lit(0)).alias("before")))
+    return (orders.withColumn("others", F.sum(others).over(so_far)).where("failed").join(days, ["restaurant_id", "day"])
+            .groupBy("restaurant_id", (F.col("before") + F.col("others")).alias("run"))
+            .agg(F.min_by("id", F.struct("order_datetime", "id")).alias("first_order_id"),
+                 F.min("order_datetime").alias("started_at"), F.max("order_datetime").alias("ended_at"),
+                 F.count(F.lit(1)).alias("n_orders"), F.sum("order_value").cast(TOTAL).alias("lost_value"))
+            .where(F.col("n_orders") >= n).drop("run"))
+
+
+FAILURE_STREAKS_SQL = """
+WITH o AS (
+  SELECT *, COALESCE(order_status IN ('REJECTED','REJECTED_CUSTOMER','REJECTED_RESTAURANT','CANCELLED_CUSTOMER',
+                                      'CANCELLED_RESTAURANT'), FALSE) AS failed
+  FROM delivery_orders WHERE order_datetime IS NOT NULL AND restaurant_id IS NOT NULL),
+     n AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY restaurant_id ORDER BY order_datetime, id)
+            - ROW_NUMBER() OVER (PARTITION BY restaurant_id, failed ORDER BY order_datetime, id) AS run
+  FROM o)
+SELECT restaurant_id, arg_min(id, (order_datetime, id)) AS first_order_id, MIN(order_datetime) AS started_at,
+       MAX(order_datetime) AS ended_at, COUNT(*) AS n_orders, CAST(SUM(order_value) AS DECIMAL(20,2)) AS lost_value
+FROM n WHERE failed GROUP BY restaurant_id, run HAVING COUNT(*) >= 3
+"""

@@ -156,7 +156,7 @@ def test_refused_records_and_failed_files(spark):
     """Made-up files: one with a negative order value, one with a duration that cannot be read."""
     row = "Wok,X1,{},completed,1,,{},2,GBP,2024-04-03 12:00:00,1.5,{},30,12,Delivery"
     folder = build_folder(spark, {1: [FILES[2][0], row.format("A1", "20.00", 3), row.format("A2", "-5.00", 3)],
-                                  2: [FILES[2][0], row.format("A3", "20.00", "1:xx")]})
+                                  2: [FILES[2][0], row.format("A3", "20.00", "1:75")]})
     result = I.load(load_tables(spark, folder))
     assert [r.platform_order_id for r in result.orders.collect()] == ["A1"]
     assert [tuple(r) for r in result.refused.collect()] == [("orders", 1, 3, "order_value_range")]

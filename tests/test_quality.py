@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from conftest import sf_dir
 from kitchenledger.operators import quality as Q
 from kitchenledger.operators import records as RC
@@ -64,3 +66,13 @@ def test_late_orders_match_plain_arithmetic(spark):
             want.add((r.file_id, r.line_no, (got_at - r.order_datetime).days))
     got = {(r.file_id, r.line_no, r.days_late) for r in Q.late_orders(orders, t.export_files).collect()}
     assert got == want and len(want) > 0
+
+
+def test_file_arrival_lag(spark):
+    """Made-up files of one platform that arrive 1, 2 and 4 days after their newest order; one order is from the future."""
+    arrived = dt.datetime(2024, 4, 10)
+    files = spark.createDataFrame([(i, arrived) for i in range(1, 5)], "file_id bigint, received_at timestamp_ntz")
+    days = [(1, 1), (1, 3), (2, 2), (3, 4), (3, -1), (4, None)]
+    orders = spark.createDataFrame([(f, 1, None if d is None else arrived - dt.timedelta(days=d)) for f, d in days],
+                                   "file_id bigint, platform_id bigint, order_datetime timestamp_ntz")
+    assert [tuple(r) for r in Q.file_arrival_lag(orders, files).collect()] == [(1, 3, 1.0, 2.0, 4.0, 4.0, 1)]

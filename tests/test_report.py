@@ -31,6 +31,8 @@ CASES = [
     (R.orphan_ratings, R.ORPHAN_RATINGS_SQL),
     (R.brand_scorecard, R.BRAND_SCORECARD_SQL),
     (R.platform_monthly_trend, R.PLATFORM_MONTHLY_TREND_SQL),
+    (R.platform_review_coverage, R.PLATFORM_REVIEW_COVERAGE_SQL),
+    (R.failure_streaks, R.FAILURE_STREAKS_SQL),
 ]
 
 
