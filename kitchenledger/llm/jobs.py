@@ -33,7 +33,7 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Canonical digest of every document, and the known licence that its whole text is."""
+    """Canonical digest of every document, and the known licences that it is or carries."""
     return licenses.scan_licenses(_table(spark, folder, "documents"), licenses.known_licenses(spark))
 
 

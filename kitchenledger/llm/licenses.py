@@ -1,12 +1,17 @@
-"""Texts that are a known licence, found by the digest of their canonical form.
+"""Documents that are or carry a known licence, found by canonical lines.
 
-Copies of a licence differ in case, punctuation, line breaks, spelling and the
-copyright lines at their top. Once these are evened out, equal licences have
-equal digests, and one hash join of whole texts finds them in a corpus of any size.
+Copies of a licence differ in case, punctuation, line breaks, spelling, title and the
+copyright lines at their top. Once these are evened out, equal licences have equal
+words. A document carries a licence if the words stand on lines of their own, with or
+without other text above and below. The first words of a document's lines are looked
+up in a hash set of those that licences begin with, so only few texts are compared.
 """
 
 from __future__ import annotations
 
+import json
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +23,11 @@ SPELLINGS = {
     "copyright owner": "copyright holder", "wilful": "willful", "whilst": "while",
 }
 
-#: Licence texts and notices without their copyright lines.
+#: Titles that a licence may have as its first line, as canonical words.
+TITLES = (r"(?:the )?(?:mit|isc|zlib|apache|boost software|mozilla public|gnu (?:lesser |affero )?general public|"
+          r"(?:(?:new|simplified|modified|revised|[234] clause) )?bsd(?: [234] clause)?(?: new or revised| simplified)?) license(?: mit| isc)?")
+
+#: Licence texts without their copyright lines; ``license_texts`` has the longer ones.
 KNOWN = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to
@@ -29,40 +38,100 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
 OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE
 LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR
 IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-    "MIT notice": "Released under the MIT License.",
-    "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
 }
 
+#: What notices call a licence.
+NAMES = {
+    "MIT": ("MIT License", "MIT"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "BSD-2-Clause"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "BSD-3-Clause"),
+    "ISC": ("ISC License", "ISC"),
+    "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL-2.0"),
+    "GPL-2.0": ("GNU General Public License, version 2", "GNU GPL v2", "GPL v2", "GPLv2", "GPL-2.0"),
+    "GPL-3.0": ("GNU General Public License, version 3", "GNU GPL v3", "GPL v3", "GPLv3", "GPL-3.0"),
+    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "LGPL v2.1", "LGPLv2.1", "LGPL-2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "LGPL v3", "LGPLv3", "LGPL-3.0"),
+    "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPL v3", "AGPLv3", "AGPL-3.0"),
+    "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal"),
+    **{f"CC-{kind}-4.0": (f"CC {kind} 4.0", f"Creative Commons {words} 4.0 International License", f"Creative Commons {words} 4.0 License")
+       for kind, words in {
+           "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+           "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+           "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()},
+}
+#: How notices put it.
+SUBJECTS = ("", "This work is ", "This project is ", "This software is ")
+GRANTS = ("Licensed under ", "Released under ", "Distributed under ")
 
-def canonical(text: Column) -> Column:
-    """Lower-case words of a text without copyright lines, in one spelling; null counts as empty."""
+
+def _lines(text: Column) -> Column:
+    """Canonical words of a text with a space around each, and a line feed as a word between lines and at both ends."""
     lines = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^\W*(copyright\b|\(c\)|©)(?=.*(\d{4}|\(c\)|©)).*$", " ")
-    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+    words = F.regexp_replace(lines, r"[^\p{L}\p{N}\n\r]+", " ")
+    words = F.regexp_replace(F.concat(F.lit("\n"), words, F.lit("\n")), r" ?[\n\r][ \n\r]*", " \n ")
     for spelling, usual in SPELLINGS.items():
+        if " " in spelling:  # may be parted by a line break
+            words = F.replace(words, F.lit(f" {spelling.replace(' ', f' {chr(10)} ')} "), F.lit(f" {spelling} \n "))
         words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {usual} "))
-    return F.trim(words)
+    words = F.regexp_replace(words, r" neither the name (?:[^ ]+ ){1,20}?nor the names of ", " neither the name of the copyright holder nor the names of ")
+    return F.regexp_replace(words, rf"^ \n {TITLES} \n (?:version [^\n]+\n )?(?=.)", " \n ")
+
 
+def _joined(lines: Column) -> Column:
+    return F.trim(F.replace(lines, F.lit(" \n "), F.lit(" ")))
 
-def digest(text: Column) -> Column:
-    return F.sha2(F.encode(canonical(text), "utf-8"), 256)
+
+def canonical(text: Column) -> Column:
+    """Lower-case words of a text without title and copyright lines, in one spelling; null counts as empty."""
+    return _joined(_lines(text))
 
 
 def known_licenses(spark) -> DataFrame:
-    """The licences of ``KNOWN`` as a table of ``license`` and ``text``."""
-    rows = F.array(*[F.struct(F.lit(k).alias("license"), F.lit(v).alias("text")) for k, v in KNOWN.items()])
-    return spark.range(1).select(F.inline(rows))
+    """Common licences and notices as a table of ``license`` and ``text``; a licence can have several texts."""
+    texts = [*KNOWN.items()]
+    for file in sorted(resources.files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        texts.append((file.name.removesuffix(".txt").split("--")[0], file.read_text("utf-8")))
+    for name, titles in NAMES.items():
+        texts += [(f"{name} notice", f"SPDX-License-Identifier: {name}")]
+        texts += [(f"{name} notice", f"{subject}{grant}{the}{title}") for title in titles for subject in SUBJECTS for grant in GRANTS
+                  for the in ("", "the ")]
+    rows = json.dumps([{"license": license, "text": text} for license, text in texts])
+    return spark.range(1).select(F.inline(F.from_json(F.lit(rows), "array<struct<license:string,text:string>>")))
+
+
+def _on_own_lines(lines: Column, text: Column) -> Column:
+    """Whether canonical ``text`` begins and ends together with lines of ``lines``, whose words have one space or line feed between them."""
+    gaps = F.split(F.translate(lines, "\n", " "), text)
+    found = F.aggregate(F.slice(gaps, 1, F.size(gaps) - 1), F.struct(F.lit(0).alias("end"), F.lit(False).alias("own")), lambda a, gap: F.struct(
+        (a["end"] + F.length(gap) + F.length(text)).alias("end"),
+        (a["own"] | ((F.substring(lines, a["end"] + F.length(gap), F.lit(1)) == "\n")
+                     & (F.substring(lines, a["end"] + F.length(gap) + F.length(text) + 1, F.lit(1)) == "\n"))).alias("own")))
+    return found["own"]
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (``doc_id``, ``text``) its ``text_digest`` and the ``license`` that its whole text is, or null.
+    """Per row of ``docs`` (``doc_id``, ``text``) its ``text_digest`` and the ``license`` that it is or carries, or null.
 
     ``known`` has ``license`` and ``text``; of several with the same canonical text
-    the first by name counts. A text without words is no licence. Other columns are ignored.
+    the first by name counts. A document with several licences has all their names,
+    sorted, with commas between. A text of fewer than two words is no licence. Other columns are ignored.
     """
-    digests = (known.where(canonical(F.col("text")) != "").groupBy(digest(F.col("text")).alias("text_digest"))
-               .agg(F.min("license").alias("license")))
-    return docs.select("doc_id", digest(F.col("text")).alias("text_digest")).join(digests, "text_digest", "left").select(
-        "doc_id", "text_digest", "license")
+    texts = (known.select("license", canonical(F.col("text")).alias("text")).where(F.col("text").contains(" "))
+             .groupBy("text").agg(F.min("license").alias("license")))
+    entries = texts.select(F.struct("license", "text", F.substring_index("text", " ", 2).alias("start")).alias("entry"))
+    # The known licences as one row, which only documents with a line that begins like one of them get to see.
+    starts = F.broadcast(entries.agg(F.collect_set("entry.start").alias("starts")))
+    table = F.broadcast(entries.agg(F.collect_list("entry").alias("known")))
+    begun = F.transform(F.regexp_extract_all("lines", F.lit(r"\n (?=([^ ]+ (?:\n )?[^ \n]+))"), F.lit(1)), lambda s: F.replace(s, F.lit("\n "), F.lit("")))
+    lines = docs.select("doc_id", _lines(F.col("text")).alias("lines")).crossJoin(starts).select(
+        "doc_id", "lines", F.array_intersect(begun, "starts").alias("begun"))
+    forms = F.array(F.struct(F.replace("lines", F.lit(" \n "), F.lit("\n")).alias("lines"), _joined(F.col("lines")).alias("words")))
+    held = F.flatten(F.transform(forms, lambda d: F.filter("known", lambda k: F.array_contains("begun", k["start"])
+                                                           & F.contains(d["words"], k["text"]) & _on_own_lines(d["lines"], k["text"]))))
+    names = F.array_join(F.array_sort(F.array_distinct(F.transform(held, lambda k: k["license"]))), ", ")
+    return lines.join(table, F.size("begun") > 0, "left").select(
+        "doc_id", F.sha2(F.encode(_joined(F.col("lines")), "utf-8"), 256).alias("text_digest"), F.nullif(names, F.lit("")).alias("license"))
 
 
 __all__ = ["canonical", "known_licenses", "scan_licenses"]

@@ -14,3 +14,27 @@ def test_variants_are_found_and_others_are_not(spark):
     assert sorted((str(r.doc_id), str(r.license)) for r in out) == [
         ("1", "MIT"), ("2", "None"), ("3", "None"), ("4", "None"), ("5", "MIT notice"), ("5", "None"), ("None", "MIT")]
     assert licenses.scan_licenses(frame.limit(0), licenses.known_licenses(spark)).count() == 0
+
+
+def test_licences_inside_documents_are_found(spark):
+    mit = licenses.KNOWN["MIT"]
+    bsd = next(r.text for r in licenses.known_licenses(spark).collect() if r.license == "BSD-3-Clause")
+    cases = [  # made-up documents
+        ("MIT License\n\nCopyright (c) 2020 Some One\n\n" + mit, "MIT"),
+        ("Some prose.\nThis work is licensed under the GNU General Public License, version 3.\nMore.", "GPL-3.0 notice"),
+        ("Some prose.\r\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0 notice"),
+        ("# Licensed under the Apache\n# License, Version 2.0.\n\nReleased under the MIT License.", "Apache-2.0 notice, MIT notice"),
+        ("BSD 3-Clause License\n\nCopyright (c) 2001, Acme\nAll rights reserved.\n\n" + bsd.replace(
+            "the copyright holder nor", "Acme Works\nnor").replace("COPYRIGHT HOLDER ", "COPYRIGHT\nOWNER "), "BSD-3-Clause"),
+        ("It was not released under the MIT License.", None), ("Released under the MIT License that\nnobody read.", None),
+        ("Released under the MIT License for now.\nReleased under the MIT License.", "MIT notice")]
+    frame = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    out = {r.doc_id: r for r in licenses.scan_licenses(frame, licenses.known_licenses(spark)).collect()}
+    assert [out[i].license for i in range(len(cases))] == [name for _, name in cases]
+
+
+def test_every_known_text_is_found_in_a_document(spark):
+    known = licenses.known_licenses(spark).where("length(text) > 150")
+    rows = known.selectExpr("license AS doc_id", "concat('Above.\n', text, '\nBelow.') AS text")
+    found = licenses.scan_licenses(rows, licenses.known_licenses(spark)).collect()
+    assert len(found) > 20 and all(r.doc_id in (r.license or "").split(", ") for r in found)
