@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kitchenledger.session import Stages
+
 SIMILARITY = 0.8
 #: Common words of English, French, German and Spanish.
 ANCHORS = (
@@ -41,11 +43,15 @@ def signatures(text: Column) -> Column:
     return F.array_sort(F.array_distinct(inner))
 
 
+def length_partition(signs: Column) -> Column:
+    """The number of the size range that a signature set is in; each range ends at 1 / ``SIMILARITY`` times its start."""
+    return F.floor(F.log(F.size(signs).cast("double")) / -math.log(SIMILARITY))
+
+
 def fingerprint(signs: Column) -> Column:
     """A signature set as text: its length partition, a colon, and eight hexadecimal digits per signature."""
-    partition = F.floor(F.log(F.size(signs).cast("double")) / -math.log(SIMILARITY)).cast("string")
     digits = F.transform(signs, lambda s: F.lpad(F.hex(s.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
-    return F.concat(partition, F.lit(":"), F.array_join(digits, ""))
+    return F.concat(length_partition(signs).cast("string"), F.lit(":"), F.array_join(digits, ""))
 
 
 def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
@@ -65,4 +71,35 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return docs.withColumn("signatures", signatures(F.col("text"))).withColumn("fingerprint", fingerprint(F.col("signatures")))
 
 
-__all__ = ["fingerprint", "fingerprint_documents", "likeness", "signatures"]
+def similar_fingerprints(docs: DataFrame) -> DataFrame:
+    """All pairs of different fingerprints in ``docs`` (``text``) whose ``likeness`` is ``SIMILARITY`` or more.
+
+    Each pair stands once, as ``fingerprint`` and ``other``. Documents with equal
+    signatures have the same fingerprint, so copies of a text add no pairs. Sets
+    this similar share one of their rarest signatures: of n, those beyond the
+    n * ``SIMILARITY`` - 1 most common. Only sets that share one, in the same length
+    partition or in neighbouring ones, are compared.
+    """
+    with Stages(docs.sparkSession, "spotsigs") as stages:
+        signed = docs.select(signatures(F.col("text")).alias("signatures")).distinct()
+        sets = stages.keep(signed.select(F.sha2(F.encode(fingerprint(F.col("signatures")), "utf-8"), 256).alias("id"), "signatures"))
+        each = sets.select("id", length_partition(F.col("signatures")).alias("part"), F.size("signatures").alias("n"),
+                           F.explode("signatures").alias("sign"))
+        ranked = each.join(each.groupBy("sign").agg(F.count(F.lit(1)).alias("uses")), "sign").groupBy("id", "part", "n").agg(
+            F.sort_array(F.collect_list(F.struct("uses", "sign"))).alias("signs"))
+        # A little less than the exact product, so that rounding never leaves out a signature.
+        rare = (F.col("n") - F.ceil(F.col("n") * SIMILARITY - 1e-6) + 1).cast("int")
+        rarest = stages.keep(ranked.select("id", "part", F.explode(F.slice("signs", F.lit(1), rare)["sign"]).alias("sign")))
+        # Each set meets those of its own partition and of the next one.
+        met = rarest.select(F.col("id").alias("other_id"), F.col("part").alias("other_part"), "sign",
+                            F.explode(F.array("part", F.col("part") - 1)).alias("part"))
+        pairs = (rarest.join(met, ["part", "sign"]).where((F.col("part") < F.col("other_part")) | (F.col("id") < F.col("other_id")))
+                 .select("id", "other_id").distinct())
+        others = sets.select(F.col("id").alias("other_id"), F.col("signatures").alias("other_signatures"))
+        compared = pairs.join(sets, "id").join(others, "other_id").withColumn(
+            "likeness", likeness(F.col("signatures"), F.col("other_signatures"), SIMILARITY))
+        return stages.result(compared.where(F.col("likeness") > 0).select(
+            fingerprint(F.col("signatures")).alias("fingerprint"), fingerprint(F.col("other_signatures")).alias("other"), "likeness"))
+
+
+__all__ = ["fingerprint", "fingerprint_documents", "length_partition", "likeness", "signatures", "similar_fingerprints"]
