@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -84,10 +85,10 @@ def materialize(df: DataFrame, label: str = "stage", partition_by: str | None =
     return _written(df, new_run_dir(df.sparkSession, label), partition_by)
 
 
-def _written(df: DataFrame, path: str, partition_by: str | None) -> DataFrame:
+def _written(df: DataFrame, path: str, partition_by: str | None, schema: StructType | None = None) -> DataFrame:
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(schema or df.schema).parquet(path).select(*df.columns)
 
 
 class Stages:
@@ -110,9 +111,10 @@ class Stages:
         for df, _path in list(self._paths.values()):
             self.drop(df)
 
-    def keep(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def keep(self, df: DataFrame, partition_by: str | None = None, schema: StructType | None = None) -> DataFrame:
+        """``schema`` is for reading the copy with other types of the same stored form."""
         path = new_run_dir(self.spark, self.label)
-        written = _written(df, path, partition_by)
+        written = _written(df, path, partition_by, schema)
         self._paths[id(written)] = (written, path)
         return written
 
