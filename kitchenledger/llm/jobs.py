@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitchenledger.llm import bpe, embedding_dedup, language_model, licenses, line_dedup, minhash, mixing, toxicity
+from kitchenledger.llm import (
+    bpe, collocations, embedding_dedup, language_model, licenses, line_dedup, minhash, mixing, personal_data, toxicity, whitening,
+)
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -86,3 +88,43 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 percent of their three-word shingles."""
     return minhash.near_duplicates(_table(spark, folder, "documents"), words=3, percent=85)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the eight strongest axes of all of them, with checks of the fit.
+
+    Components are first rounded down to whole 1024ths, so that sums over all
+    vectors are exact. ``deviation`` is the vector's squared distance from the
+    mean, times the squared number of vectors; null beyond 64 bits.
+    """
+    sound = whitening.usable_vectors(_table(spark, folder, "embeddings"), "embedding")
+    whole = sound.select("vec_id", F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000).alias("x"))
+    fit, rows = whitening.whiten(whole, "x", components=8)
+    apart = F.zip_with("x", F.array(*[F.lit(s).cast("long") for s in fit.sums]), lambda x, s: (fit.count * x - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    shares = F.array(*[F.lit(float(v / fit.total_variance)) for v in fit.variances]).cast("array<double>")
+    return (rows.select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.count).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(shares, F.col("at")).alias("explained"), F.lit(whitening.identity_error(rows)).alias("identity_error")))
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"), least=10, top=2000, covered_percent=50)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Emails, IP addresses, payment cards and phone numbers in every document.
+
+    The counts and the digest are of those written plainly; ``spans`` also lists the disguised ones.
+    """
+    found = personal_data.scan(_table(spark, folder, "documents").select("doc_id", "text"), to="spans").select("doc_id", "spans")
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.withColumn("plain", plain).select(
+        "doc_id", *[F.size(F.filter("plain", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS],
+        _digest(listed(F.col("plain"))).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: s["disguised"])).cast("long").alias("n_disguised"))
