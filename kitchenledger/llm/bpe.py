@@ -15,6 +15,7 @@ import codecs
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 #: How byte-level tokenizers of this kind split a text before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 REMEMBERED = 600_000
+#: Texts of more characters are cut into pieces one after another, not all at once.
+LONG_TEXT, PIECES_AT_ONCE = 1 << 20, 50_000
 DECODED_AT_ONCE = 8192
 
 
@@ -51,8 +54,24 @@ def sufficient_lookahead(merges: list[tuple[int, int]], made: list[int], lengths
     return max([0, *needs, *taken])
 
 
+class _KnownPieces(dict):
+    """Ids of the pieces met so far; a piece that is looked up for the first time is encoded."""
+
+    def __init__(self, encoder: StreamingEncoder):
+        super().__init__()
+        self.encoder = encoder
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.encoder.piece(piece.encode("utf-8"))
+        if len(piece) <= 64:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class StreamingEncoder:
-    """Encodes texts with the merges of one vocabulary file, in memory that does not grow with the text."""
+    """Encodes texts with the merges of one vocabulary file; besides a text and its ids, memory does not grow with the text."""
 
     def __init__(self, definition: str):
         given = json.loads(definition)
@@ -66,15 +85,16 @@ class StreamingEncoder:
             self.bytes_of[token] = raw[word]
         for word, token in self.special.items():
             self.bytes_of[token] = word.encode()
+        self.flat, self.ends = np.frombuffer(b"".join(self.bytes_of), np.uint8), np.cumsum([0, *map(len, self.bytes_of)])
         self.single = {raw[w][0]: i for w, i in vocab.items() if len(raw[w]) == 1}
         pairs = [m if isinstance(m, list) else m.split(" ") for m in given["model"]["merges"]]
         merges = [(vocab[a], vocab[b]) for a, b in pairs]
-        made = [vocab[a + b] for a, b in pairs]
-        self.rules = {pair: (rank, new) for rank, (pair, new) in enumerate(zip(merges, made))}
-        self.lookahead = sufficient_lookahead(merges, made, [len(b) for b in self.bytes_of])
+        self.made = [vocab[a + b] for a, b in pairs]
+        self.ranks = {pair: rank for rank, pair in enumerate(merges)}
+        self.lookahead = sufficient_lookahead(merges, self.made, [len(b) for b in self.bytes_of])
         self.window = 4 * self.lookahead + 1024
         self.pieces = regex.compile(PATTERN)
-        self.known: dict[str, bytes] = {}
+        self.known = _KnownPieces(self)
         self.specials = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
 
     def encode(self, text: str) -> np.ndarray:
@@ -85,16 +105,12 @@ class StreamingEncoder:
             at = mark.end()
         return np.frombuffer(b"".join([*out, *self._plain(text[at:] if at else text)]), np.int32)
 
-    def _plain(self, text: str) -> list[bytes]:
-        known = self.known
-        pieces = self.pieces.findall(text)
-        for piece in set(pieces).difference(known):
-            if len(known) >= REMEMBERED:
-                known.clear()
-                return self._plain(text) if len(pieces) < REMEMBERED else [self.piece(x.encode("utf-8")) for x in pieces]
-            if len(piece) <= 64:
-                known[piece] = self.piece(piece.encode("utf-8"))
-        return [known[x] if x in known else self.piece(x.encode("utf-8")) for x in pieces]
+    def _plain(self, text: str) -> Iterator[bytes]:
+        if len(text) <= LONG_TEXT:
+            yield b"".join(map(self.known.__getitem__, self.pieces.findall(text)))
+        else:
+            for some in batched((m.group() for m in self.pieces.finditer(text)), PIECES_AT_ONCE):
+                yield b"".join(map(self.known.__getitem__, some))
 
     def piece(self, data: bytes) -> bytes:
         """Ids of one piece, emitted window by window as soon as they are stable."""
@@ -116,20 +132,20 @@ class StreamingEncoder:
 
     def _merged(self, tokens: list[int]) -> list[int]:
         """Apply the merge of highest priority, at all its places from left to right, until none is left."""
-        rules, none = self.rules, (1 << 60, 0)
-        found = [rules.get(pair, none) for pair in zip(tokens, tokens[1:])]
+        rank, none = self.ranks.get, len(self.made)
+        found = [rank(pair, none) for pair in zip(tokens, tokens[1:])]
         while found:
             best = min(found)
-            if best is none:
+            if best == none:
                 break
-            at = found.index(best)
+            new, at = self.made[best], found.index(best)
             while True:
-                tokens[at:at + 2] = [best[1]]
+                tokens[at:at + 2] = [new]
                 del found[at]
                 if at:
-                    found[at - 1] = rules.get((tokens[at - 1], tokens[at]), none)
+                    found[at - 1] = rank((tokens[at - 1], new), none)
                 if at < len(found):
-                    found[at] = rules.get((tokens[at], tokens[at + 1]), none)
+                    found[at] = rank((new, tokens[at + 1]), none)
                 try:
                     at = found.index(best, at)
                 except ValueError:
@@ -139,11 +155,17 @@ class StreamingEncoder:
     def decode(self, ids: np.ndarray) -> str:
         """Text of token ids; bytes that are no UTF-8 become U+FFFD."""
         machine = codecs.getincrementaldecoder("utf-8")("replace")
-        out = [machine.decode(b"".join(map(self.bytes_of.__getitem__, ids[at:at + DECODED_AT_ONCE].tolist())))
-               for at in range(0, len(ids), DECODED_AT_ONCE)]
+        out = [machine.decode(self._bytes(ids[at:at + DECODED_AT_ONCE])) for at in range(0, len(ids), DECODED_AT_ONCE)]
         return "".join([*out, machine.decode(b"", True)])
 
 
+    def _bytes(self, ids: np.ndarray) -> bytes:
+        """The bytes of tokens, taken from one flat table."""
+        lengths = self.ends[ids + 1] - self.ends[ids]
+        after = np.cumsum(lengths)
+        return self.flat[np.repeat(self.ends[ids + 1] - after, lengths) + np.arange(after[-1])].tobytes()
+
+
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> StreamingEncoder:
     return StreamingEncoder(definition)

@@ -57,7 +57,7 @@ def test_lookahead_is_sufficient_for_random_merge_lists():
         encoder.bytes_of = [w.encode() for w in words]
         encoder.single = {w.encode()[0]: ids[w] for w in "abc"}
         merges, made = [(ids[a], ids[b]) for a, b in pairs], [ids[a + b] for a, b in pairs]
-        encoder.rules = {p: (r, n) for r, (p, n) in enumerate(zip(merges, made))}
+        encoder.ranks, encoder.made = {p: r for r, p in enumerate(merges)}, made
         encoder.lookahead = bpe.sufficient_lookahead(merges, made, [len(w) for w in words])
         text = "".join(rng.choices("abc", k=300)).encode()
         encoder.window = len(text)
@@ -66,6 +66,14 @@ def test_lookahead_is_sufficient_for_random_merge_lists():
         assert encoder.piece(text) == whole
 
 
+def test_long_texts_are_cut_piece_by_piece(encoder, monkeypatch):
+    text = "It's 12 odd\u00e9  pieces,\n " * 300
+    whole = encoder.encode(text).tolist()
+    monkeypatch.setattr(bpe, "LONG_TEXT", 10)
+    monkeypatch.setattr(bpe, "PIECES_AT_ONCE", 7)
+    assert encoder.encode(text).tolist() == whole
+
+
 def test_columns(spark, path):
     definition = bpe.read_definition(spark, path)
     frame = spark.createDataFrame([(1, "Hello there", 3), (2, None, 4), (3, "", 5)], "doc_id long, text string, token_ids int")
