@@ -25,11 +25,12 @@ from kitchenledger.llm.words import mix, word_hashes
 from kitchenledger.session import Stages
 
 LONGEST = 3
-SLICE = 4 << 20
+#: Bytes and documents that a task works on at once.
+SLICE, DOCUMENTS = 1 << 19, 1000
 #: Size in bits of the filter of frequent hash buckets that is broadcast. More buckets than it can tell apart only add candidates.
 FILTER_BITS = 27
 #: Phrases in one trie. Every further trie costs one more pass over the texts.
-TRIE_PHRASES = 1_000_000
+TRIE_PHRASES = 500_000
 SYMBOLS, DIGITS = 256, 3
 
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -76,7 +77,7 @@ def split_words(data: np.ndarray) -> Words:
 
 
 def _slices(data: np.ndarray) -> Iterator[np.ndarray]:
-    """Stretches of a few megabytes that end where a piece ends."""
+    """Short stretches that end where a piece ends."""
     at = 0
     while at < len(data):
         to = min(at + SLICE, len(data))
@@ -91,13 +92,14 @@ def _slices(data: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
-    """The texts of each language in a batch with the columns lang and text, in stretches of a few megabytes."""
-    lang, text = batch.column(0), batch.column(1)
-    for name in lang.unique().to_pylist():
-        chosen = text.filter(pc.equal(lang, name))
-        whole = pc.binary_join(pa.ListArray.from_arrays([0, len(chosen)], chosen), "\n")[0].as_buffer()
-        for part in _slices(np.frombuffer(whole, np.uint8)):
-            yield name, part
+    """The texts of each language in a batch with the columns lang and text, in short stretches."""
+    for at in range(0, len(batch), DOCUMENTS):
+        lang, text = batch.slice(at, DOCUMENTS).columns
+        for name in lang.unique().to_pylist():
+            chosen = text.filter(pc.equal(lang, name))
+            whole = pc.binary_join(pa.ListArray.from_arrays([0, len(chosen)], chosen), "\n")[0].as_buffer()
+            for part in _slices(np.frombuffer(whole, np.uint8)):
+                yield name, part
 
 
 def _phrase_hashes(lang: str, words: Words) -> list[np.ndarray]:
@@ -187,15 +189,16 @@ class DoubleArrayTrie:
         numbers = [pc.index_in(p, self.words).fill_null(-1).to_numpy() for p in phrases]
         state = np.zeros(len(names), np.int64)
         alive = np.arange(len(names))
-        self.base, self.parent, self.name = np.zeros(1, np.int32), np.full(1, -1, np.int32), np.full(1, -1, np.int64)
+        self.base, self.parent, self.phrase = np.zeros(1, np.int32), np.full(1, -1, np.int32), np.full(1, -1, np.int32)
         for number in numbers:
             ended = alive[number[alive] < 0]
-            self.name[state[ended]] = names[ended]
+            self.phrase[state[ended]] = ended
             alive = alive[number[alive] >= 0]
             for digit in range(DIGITS - 1, -1, -1):
                 symbol = number[alive] // SYMBOLS ** digit % SYMBOLS
                 state[alive] = self._add(state[alive], symbol)
-        self.name[state[alive]] = names[alive]
+        self.phrase[state[alive]] = alive
+        self.names = names
 
     def _add(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
         """Give states new children, and return the child of each given pair."""
@@ -209,12 +212,12 @@ class DoubleArrayTrie:
         self.base[parents] = base
         self.base = np.append(self.base, np.zeros(grown, np.int32))
         self.parent = np.append(self.parent, np.full(grown, -1, np.int32))
-        self.name = np.append(self.name, np.full(grown, -1, np.int64))
+        self.phrase = np.append(self.phrase, np.full(grown, -1, np.int32))
         self.parent[slots] = parents[owner]
         return slots[edge]
 
     def count(self, words: Words) -> np.ndarray:
-        """The names of all phrases that begin at any place, once for each time they occur."""
+        """The states that phrases reach from all places, once for each time."""
         known = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()[words.at]
         at, state, found = np.arange(len(words)), np.zeros(len(words), np.int32), []
         for size in range(LONGEST):
@@ -239,7 +242,7 @@ def _free_bases(owner: np.ndarray, symbols: np.ndarray, n: np.ndarray) -> np.nda
     places together, those with more children first, and keep what is free.
     """
     base = np.full(len(n), -1, np.int64)
-    room = 3 * len(symbols) + SYMBOLS
+    room = 2 * len(symbols) + SYMBOLS
     taken = np.zeros(room + SYMBOLS, bool)
     random = np.random.default_rng(1)
     for low, high in ((16, 48), (6, 16), (3, 6), (1, 3)):
@@ -268,16 +271,16 @@ def _count_in_tries(texts: DataFrame, tries: dict[str, DoubleArrayTrie]) -> Data
         reached: dict[str, list[np.ndarray]] = {}
 
         def summed(lang: str) -> pa.RecordBatch:
-            names = shared.value[lang].name
-            n = np.bincount(np.concatenate(reached.pop(lang)), minlength=len(names))
-            accepting = np.flatnonzero((n > 0) & (names >= 0))
-            return pa.RecordBatch.from_arrays([pa.array(names[accepting]), pa.array(n[accepting])], ["phrase_id", "n"])
+            trie = shared.value[lang]
+            n = np.bincount(np.concatenate(reached.pop(lang)), minlength=len(trie.phrase))
+            accepting = np.flatnonzero((n > 0) & (trie.phrase >= 0))
+            return pa.RecordBatch.from_arrays([pa.array(trie.names[trie.phrase[accepting]]), pa.array(n[accepting])], ["phrase_id", "n"])
 
         for batch in batches:
             for lang, data in _by_language(batch):
                 if lang in shared.value:
                     reached.setdefault(lang, []).append(shared.value[lang].count(split_words(data)))
-                    if sum(map(len, reached[lang])) > 8_000_000:
+                    if sum(map(len, reached[lang])) > 4_000_000:
                         yield summed(lang)
         for lang in list(reached):
             yield summed(lang)

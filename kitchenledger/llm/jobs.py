@@ -124,7 +124,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.withColumn("plain", plain).select(
-        "doc_id", *[F.size(F.filter("plain", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS],
+        "doc_id", *map(counted, personal_data.KINDS),
         _digest(listed(F.col("plain"))).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: s["disguised"])).cast("long").alias("n_disguised"))

@@ -50,7 +50,8 @@ def made_up_rows(n=400):
 
 
 def test_equals_plain_counting(spark, monkeypatch):
-    monkeypatch.setattr(C, "SLICE", 1 << 20)
+    monkeypatch.setattr(C, "SLICE", 300)
+    monkeypatch.setattr(C, "DOCUMENTS", 50)
     rows = made_up_rows()
     docs = spark.createDataFrame([(*r, "extra", 7) for r in rows], "doc_id long, lang string, text string, words string, n int")
     for least, top, size in ((10, 2000, 1000), (3, 25, 10 ** 6)):
@@ -69,6 +70,6 @@ def test_trie_counts_phrases_of_any_length():
     columns = [pa.array([p[k] if k < len(p) else None for p in phrases], pa.string()) for k in range(3)]
     trie = C.DoubleArrayTrie(columns, np.arange(len(phrases)))
     text = [rng.choice(names[:60]) if rng.random() < 0.9 else rng.choice([*names, "unknown"]) for _ in range(30000)]
-    reached = trie.name[trie.count(C.split_words(np.frombuffer(" ".join(text).encode(), np.uint8)))]
+    reached = trie.phrase[trie.count(C.split_words(np.frombuffer(" ".join(text).encode(), np.uint8)))]
     plain = Counter(tuple(text[i:i + k]) for k in (1, 2, 3) for i in range(len(text) - k + 1))
     assert Counter(reached[reached >= 0].tolist()) == Counter({i: plain[p] for i, p in enumerate(phrases) if plain[p]})
