@@ -242,13 +242,13 @@ def add_clock_time(date_value: Column, time_cell: Column) -> Column:
 def duration_struct(c: Column) -> Column:
     """struct<value int, error boolean> of the duration rule (see ``duration_minutes``)."""
     def clock(parts: Column) -> Column:
-        nums = F.transform(parts, lambda p: F.coalesce(_group(p, LEADING_INT, 1).try_cast("bigint"), F.lit(0)))
+        nums = F.transform(parts, lambda p: F.coalesce(_group(p, LEADING_INT, 1).try_cast("double"), F.lit(0.0)))
 
         def assess(v: Column) -> Column:
             hh, mm = F.get(v, 0), F.get(v, 1)
-            ss = F.coalesce(F.get(v, 2), F.lit(0))
+            ss = F.coalesce(F.get(v, 2), F.lit(0.0))
             bad = (F.size(parts) > 3) | (hh < 0) | (mm < 0) | (mm > 59) | (ss < 0) | (ss > 59)
-            minutes = F.try_add(F.try_multiply(hh, F.lit(60)), mm + F.when(ss >= 30, F.lit(1)).otherwise(F.lit(0)))
+            minutes = hh * 60 + mm + F.when(ss >= 30, F.lit(1)).otherwise(F.lit(0))
             return _checked(F.when(~bad, minutes).try_cast("int"), bad)
 
         return let(nums, assess)
@@ -263,6 +263,18 @@ def duration_struct(c: Column) -> Column:
             .otherwise(let(leading_float(c), decimal)))
 
 
+def duration_problem(c: Column) -> Column:
+    """What is wrong with a duration cell that has an error."""
+    return (F.when(F.size(F.split(c, ":")) > 3, F.lit("Invalid time format"))
+            .when(F.instr(c, ":") > 0, F.lit("Invalid time values"))
+            .otherwise(F.lit("Invalid numeric time value")))
+
+
+def timestamp_problem(c: Column) -> Column:
+    """What is wrong with a day-first timestamp cell that has an error."""
+    return F.when(c.rlike(UK_DATETIME), F.lit("Invalid date/time components")).otherwise(F.lit("Invalid date format"))
+
+
 def duration_minutes(c: Column) -> Checked:
     """Decimal minutes or H:M[:S] clock durations as whole minutes, halves up.
 

@@ -10,16 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kitchenledger import seeds
 from kitchenledger.operators import audit as A
+from kitchenledger.operators import duplicates as D
 from kitchenledger.operators import layouts as L
 from kitchenledger.operators import merge as M
 from kitchenledger.operators import quality as Q
 from kitchenledger.operators import records as RC
+from kitchenledger.operators import stored_checks as SC
 from kitchenledger.operators.restaurants import restaurant_components as components
+from kitchenledger.plans import backfill as B
 from kitchenledger.plans import ingest as I
 from kitchenledger.plans import report as R
+from kitchenledger.schemas import ORDER_VALUE_COLUMNS, PLATFORM2_SEGMENTS
 from kitchenledger.session import checkpoint_root, materialize, new_run_dir
 from kitchenledger.sources import exports as X
+from kitchenledger.sources.csv_files import read_csv_folder
 from kitchenledger.sources.tables import Tables, load_tables
 from kitchenledger.streaming.hourly import run_hourly_orders
 from kitchenledger.streaming.ingest import run_streaming_ingest
@@ -189,13 +195,14 @@ def restaurant_components(spark, folder):
 
 # --- loading --------------------------------------------------------------------------------
 
-def _run(spark: SparkSession, folder: str, on_error: str = "fail", t: Tables | None = None) -> I.LoadResult:
+def _run(spark: SparkSession, folder: str, on_error: str = "fail", t: Tables | None = None,
+         fingerprints: DataFrame | None = None) -> I.LoadResult:
     """Plan a load, write its tables to a fresh run folder, and re-read them from there."""
     t = t if t is not None else _t(spark, folder)
-    result = I.load(t, on_error=on_error)
+    result = I.load(t, on_error=on_error, fingerprints=fingerprints)
     out = new_run_dir(spark, "load")
     I.write_tables(result, out)
-    written = load_tables(spark, out)
+    written = result.written = load_tables(spark, out)
     result.restaurants = written.restaurants
     result.orders = written.orders
     result.ratings = written.ratings
@@ -223,12 +230,66 @@ def restart_ingest(spark, folder):
     return I.restart_report(before, t.export_files, result.audit)
 
 
+def start_warehouse(spark, folder):
+    """Seed an empty warehouse and load every export file; the resulting orders by name of platform and restaurant."""
+    t = seeds.empty_warehouse(_t(spark, folder))
+    platforms, integrations = seeds.seed(spark, t.platforms, t.integrations)
+    after = _run(spark, folder, "quarantine", t.with_table("platforms", platforms).with_table("integrations", integrations)).written
+    return (after.orders.join(after.platforms.select(F.col("id").alias("platform_id"), F.col("name").alias("platform")), "platform_id")
+            .join(after.restaurants.select(F.col("id").alias("restaurant_id"), F.col("name").alias("restaurant_name")), "restaurant_id", "left")
+            .select("platform", "platform_order_id", "restaurant_name", *ORDER_VALUE_COLUMNS))
+
+
+def explain_unloaded_files(spark, folder):
+    result = _run(spark, folder)
+    return A.explain_unloaded_files(_t(spark, folder).export_files, result.outcomes, result.audit)
+
+
+def ingest_csv_folder(spark, folder, csv_folder, requested=None):
+    """Load the CSV files of ``csv_folder`` into the tables of ``folder``; one row per file.
+
+    ``requested`` may name layouts by file_name and requested_layout.
+    """
+    t = _t(spark, folder)
+    files, lines, fingerprints = read_csv_folder(spark, csv_folder, requested=requested)
+    result = _run(spark, folder, t=t.with_table("export_files", files).with_table("export_lines", lines), fingerprints=fingerprints)
+    return (files.select("file_id", "file_name").join(fingerprints.select("file_id", "file_hash"), "file_id")
+            .join(result.outcomes, "file_id").drop("file_id"))
+
+
+def backfill_layout(spark, folder, layout=PLATFORM2_SEGMENTS, tables=("ratings",)):
+    """Load the exports, then recover what ``layout`` left out of ``tables``: the ratings added or updated."""
+    t, loaded = _t(spark, folder), _run(spark, folder).written
+    t = loaded.with_table("export_files", t.export_files).with_table("export_lines", t.export_lines)
+    found = B.backfill_ratings(t, layout, B.with_tables(t.integrations, layout, tables))
+    out = new_run_dir(spark, "backfill")
+    for name, table in (("integrations", found.integrations), ("restaurants", found.restaurants), ("ratings", found.ratings)):
+        table.write.parquet(f"{out}/{name}.parquet")
+    after = load_tables(spark, out)
+    return (after.ratings.join(found.touched, M.RATING_KEY, "left_semi")
+            .join(after.restaurants.select(F.col("id").alias("restaurant_id"), F.col("name").alias("restaurant_name")), "restaurant_id")
+            .select("platform_order_id", "restaurant_name", "rating_value"))
+
+
+def merge_duplicate_restaurants(spark, folder):
+    """Load the exports, then merge restaurants that differ only in case or spacing; one row per restaurant that went."""
+    t = _run(spark, folder, on_error="quarantine").written
+    merged = D.merge_duplicate_restaurants(t.restaurants, t.orders, t.ratings)
+    out = new_run_dir(spark, "merged")
+    for name, table in (("restaurants", merged.restaurants), ("delivery_orders", merged.orders), ("ratings", merged.ratings)):
+        table.write.parquet(f"{out}/{name}.parquet")
+    return materialize(merged.removed, "merged")
+
+
+def audit_warehouse(spark, folder): return SC.audit_warehouse(_t(spark, folder))
+
+
 def layout_load_summary(spark, folder):
     return A.layout_load_summary(_run(spark, folder).outcomes)
 
 
 def job_stats(spark, folder):
-    return _run(spark, folder).audit.drop("error_message")
+    return _run(spark, folder).audit.drop("error_message", "error")
 
 
 def record_files(spark, folder):

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from kitchenledger.functions.ids import assign_ids
 
 
+#: Message of a file that lost a conflict about a restaurant's name.
+NAME_CONFLICT = "Failed to process record"
+
+
 def skip_processed_files(detected: DataFrame, fingerprints: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per file with lines and a layout: 'already_loaded', 'copy_in_batch' or 'load'.
 
@@ -37,13 +41,15 @@ def line_stats(lines_status: DataFrame) -> DataFrame:
     """Per file: lines that were skipped or refused, the other lines, and lines with a value error.
 
     ``refused`` marks a line whose record breaks a rule of the canonical tables.
+    ``first_error`` is the first unreadable cell: its line_no, column, value and message.
     """
     skipped = F.col("skip_reason").isNotNull()
     left_out = skipped | F.col("refused")
     return lines_status.groupBy("file_id").agg(
         F.count_if(left_out).alias("error_rows"),
         F.count_if(~left_out).alias("kept_rows"),
-        F.count_if(~skipped & F.col("value_error")).alias("value_errors"))
+        F.count_if(~skipped & F.col("value_error")).alias("value_errors"),
+        F.min(F.when(~skipped & F.col("value_error"), F.struct("line_no", "first_error.*"))).alias("first_error"))
 
 
 def job_stats(decisions: DataFrame, fingerprints: DataFrame, export_files: DataFrame, stats: DataFrame,
@@ -53,25 +59,28 @@ def job_stats(decisions: DataFrame, fingerprints: DataFrame, export_files: DataF
     total_rows = lines - 1; error_rows = data lines skipped or refused;
     processed_rows = inserted_rows = the other data lines. A file fails when a
     line that was not skipped has a value error or when it lost a restaurant name
-    conflict; ``error_message`` says which.
+    conflict. ``error_message`` and ``error`` (line_no, column, value) say why.
+    ``conflict_files`` has the first line that lost, and its restaurant name.
     """
     loaded = (decisions.where(F.col("decision") == "load").select("file_id", "integration_id")
               .join(fingerprints.select("file_id", "line_count"), "file_id")
               .join(export_files.select("file_id", "file_path"), "file_id")
               .join(stats, "file_id", "left"))
-    if conflict_files is None:
-        loaded = loaded.withColumn("lost", F.lit(False))
-    else:
-        loaded = loaded.join(conflict_files.withColumn("lost", F.lit(True)), "file_id", "left")
-    kept = F.coalesce(F.col("kept_rows"), F.lit(0))
-    message = (F.when(F.col("value_errors") > 0, F.concat(F.col("value_errors"), F.lit(" lines with unreadable values")))
-               .when(F.col("lost"), F.lit("a restaurant was renamed to a name that another one holds")))
+    error = F.when(F.col("value_errors") > 0, F.col("first_error"))
+    if conflict_files is not None:
+        loaded = loaded.join(conflict_files, "file_id", "left")
+        lost = F.struct(F.col("conflict.line_no").cast("int").alias("line_no"), F.lit(None).cast("string").alias("column"),
+                        F.col("conflict.name").alias("value"), F.lit(NAME_CONFLICT).alias("message"))
+        error = F.coalesce(error, F.when(F.col("conflict").isNotNull(), lost))
+    loaded = loaded.withColumn("error", error)
+    kept, message = F.coalesce(F.col("kept_rows"), F.lit(0)), F.col("error.message")
     return loaded.select(
         "file_id", "integration_id", "file_path",
         F.when(message.isNotNull(), "failed").otherwise("completed").alias("status"),
         (F.col("line_count") - 1).cast("bigint").alias("total_rows"),
         kept.cast("bigint").alias("processed_rows"), kept.cast("bigint").alias("inserted_rows"),
-        F.coalesce(F.col("error_rows"), F.lit(0)).cast("bigint").alias("error_rows"), message.alias("error_message"))
+        F.coalesce(F.col("error_rows"), F.lit(0)).cast("bigint").alias("error_rows"), message.alias("error_message"),
+        F.struct("error.line_no", "error.column", "error.value").alias("error"))
 
 
 def append_jobs(jobs: DataFrame, audit: DataFrame, run_time: Column) -> tuple[DataFrame, DataFrame]:
@@ -104,6 +113,21 @@ def record_files(ledger: DataFrame, audit: DataFrame, fingerprints: DataFrame, j
     return ledger.select(*new.columns).unionByName(fresh.dropDuplicates(["integration_id", "file_hash"]))
 
 
+def explain_unloaded_files(export_files: DataFrame, outcomes: DataFrame, audit: DataFrame) -> DataFrame:
+    """Why each file of a run that did not load was left out or failed, with the line and cell where there is one."""
+    def said(text: str, name: str) -> Column:
+        return F.concat(F.lit(text), F.col(name))
+
+    message = (F.when(F.col("outcome") == "no_layout", F.coalesce(said("Integration not found: ", "requested_layout"),
+                                                                   F.lit("Could not detect integration")))
+               .when(F.col("outcome").isin("already_loaded", "copy_in_batch"), said("File already processed: ", "file_path"))
+               .when(F.col("outcome") == "failed", F.col("error_message")))
+    return (outcomes.where(F.col("outcome") != "completed").select("file_id", "outcome")
+            .join(export_files.select("file_id", "file_path", "requested_layout"), "file_id")
+            .join(audit.select("file_id", "error_message", "error"), "file_id", "left")
+            .select("file_id", "outcome", message.alias("error_message"), "error.line_no", "error.column", "error.value"))
+
+
 def recent_jobs(jobs: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` latest jobs by started_at (nulls last), ties by larger id first."""
     order = [F.col("started_at").desc_nulls_last(), F.desc("id")]

@@ -12,9 +12,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kitchenledger.schemas import FIELD_TYPES, LAYOUT_TABLES, TRANSFORM_NAMES
 
@@ -201,9 +200,6 @@ def header_audit(headers: DataFrame, integrations: DataFrame) -> DataFrame:
         "has_duplicates")
 
 
-PLATFORMS_SCHEMA = T.StructType([T.StructField("name", T.StringType())])
-
-
 def upsert_dimensions(platforms: DataFrame, integrations: DataFrame,
                       incoming_platforms: DataFrame | None = None,
                       incoming_layouts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -213,8 +209,10 @@ def upsert_dimensions(platforms: DataFrame, integrations: DataFrame,
     ``name, platform_name, field_mapping, tables, is_active``. By default the
     incoming rows are the platforms and layouts that layouts 1-4 name, as
     stored, so applying the defaults changes nothing. Returns the next platforms
-    and integrations tables. New ids continue after the current maximum in name
-    order, so applying the same input twice equals applying it once.
+    and integrations tables. New ids continue after the current maximum, in the
+    order of a ``position`` column if the input has one, else in name order, so
+    applying the same input twice equals applying it once. Names of platforms are
+    trimmed. Of layouts with the same name, the one with the highest position counts.
     """
     if incoming_layouts is None:
         seeded = integrations.where(F.col("id").between(1, 4))
@@ -223,19 +221,26 @@ def upsert_dimensions(platforms: DataFrame, integrations: DataFrame,
                             .select("name", "platform_name", "field_mapping", "tables", "is_active"))
     if incoming_platforms is None:
         incoming_platforms = incoming_layouts.select(F.col("platform_name").alias("name"))
-    new_names = (incoming_platforms.select(F.trim(F.col("name")).alias("name"))
-                 .where(F.col("name").isNotNull() & (F.col("name") != "")).distinct()
+    def position(df: DataFrame) -> Column:
+        return F.col("position") if "position" in df.columns else F.lit(0)
+
+    new_names = (incoming_platforms.select(F.trim(F.col("name")).alias("name"), position(incoming_platforms).alias("position"))
+                 .where(F.col("name").isNotNull() & (F.col("name") != "")).groupBy("name").agg(F.min("position").alias("position"))
                  .join(platforms.select("name"), "name", "left_anti"))
     max_pid = platforms.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
-    added_p = (new_names.withColumn("id", F.row_number().over(Window.orderBy(F.col("name").cast("binary")))
+    order = Window.orderBy("position", F.col("name").cast("binary"))
+    added_p = (new_names.withColumn("id", F.row_number().over(order)
                                     + max_pid.scalar())
                .withColumn("created_at", F.localtimestamp()))
     next_platforms = platforms.unionByName(added_p.select(*platforms.columns))
 
     pid = next_platforms.select(F.col("id").alias("platform_id"), F.col("name").alias("platform_name"))
-    inc = (incoming_layouts.join(pid, "platform_name", "left")
-           .withColumn("is_active", F.coalesce(F.col("is_active"), F.lit(True)))
-           .dropDuplicates(["name"]))
+    layout = F.struct(F.trim("platform_name").alias("platform_name"), "field_mapping", "tables",
+                      F.coalesce(F.col("is_active"), F.lit(True)).alias("is_active"))
+    place = position(incoming_layouts)
+    inc = (incoming_layouts.groupBy("name").agg(F.min(place).alias("position"), F.max_by(
+        layout, F.struct(place, F.to_json(layout))).alias("layout"))
+           .select("name", "position", "layout.*").join(pid, "platform_name", "left"))
     cur = integrations.alias("c")
     updated = (cur.join(inc.alias("i"), "name", "left")
                .select(F.col("c.id").alias("id"), "name",
@@ -248,7 +253,7 @@ def upsert_dimensions(platforms: DataFrame, integrations: DataFrame,
                        F.col("c.created_at").alias("created_at")))
     max_iid = integrations.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
     added = (inc.join(integrations.select("name"), "name", "left_anti")
-             .withColumn("id", F.row_number().over(Window.orderBy(F.col("name").cast("binary"))) + max_iid.scalar())
+             .withColumn("id", F.row_number().over(order) + max_iid.scalar())
              .withColumn("created_at", F.localtimestamp())
              .select("id", "name", "platform_id", "field_mapping", "tables", "is_active", "created_at"))
     next_integrations = updated.unionByName(added)

@@ -268,6 +268,17 @@ class CompiledLayout:
                 reason = F.when(is_empty(self.cleaned[f.position]), F.lit("required:" + f.header)).otherwise(reason)
         return reason
 
+    def first_error(self) -> Column:
+        """struct<column, value, message> of the first cell, in mapping order, that cannot be read; null if all can."""
+        found = []
+        for f in self.layout.fields:
+            if f.transform == "timeToMinutes" or f.transform in DAY_FIRST_TRANSFORMS:
+                cell = cell_of(f)
+                problem = C.duration_problem(cell) if f.transform == "timeToMinutes" else C.timestamp_problem(cell)
+                found.append(F.when(self.cleaned[f.position].error, F.struct(
+                    F.lit(f.header).alias("column"), cell.alias("value"), problem.alias("message"))))
+        return F.coalesce(*found) if found else F.lit(None)
+
     def value_error(self) -> Column:
         errors = [c.error for c in self.cleaned.values()]
         if not errors:

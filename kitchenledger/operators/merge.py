@@ -1,6 +1,9 @@
 """Keyed merges of a batch into the canonical fact tables.
 
-Each merge is ``current UNION incoming`` grouped by the natural key, with
+Stored orders that the batch does not touch pass through; they are told apart by
+a join with the batch's keys, which needs no shuffle of the stored table while
+these are few. Stored ratings can share a key, so all of them are grouped again.
+The rows are united with the batch and grouped by key, with
 ``max_by``/``min_by`` over a whole struct so a winning row's nulls win with it.
 Existing rows sort first, batch rows in (file_id, line_no) order. The
 aggregates are partial, so a key repeated throughout the batch collapses
@@ -48,7 +51,9 @@ def upsert_orders(current: DataFrame, incoming: DataFrame, run_time: Column) ->
     the run's time.
     """
     cols = list(ORDER_MERGED)
-    cur = current.select(*ORDER_KEY, _seq(True).alias("seq"), F.struct(*cols).alias("v"),
+    keys = incoming.select(*ORDER_KEY).distinct()
+    touched, others = (current.join(keys, ORDER_KEY, how).select(*current.columns) for how in ("left_semi", "left_anti"))
+    cur = touched.select(*ORDER_KEY, _seq(True).alias("seq"), F.struct(*cols).alias("v"),
                          F.col("id").alias("old_id"), F.col("created_at").alias("old_created"))
     inc = incoming.select(*ORDER_KEY, _seq(False).alias("seq"), F.struct(*cols).alias("v"),
                           F.lit(None).cast("bigint").alias("old_id"),
@@ -63,7 +68,7 @@ def upsert_orders(current: DataFrame, incoming: DataFrame, run_time: Column) ->
     kept = merged.where(F.col("old_id").isNotNull()).withColumn("new_id", F.lit(None).cast("bigint"))
     return kept.unionByName(fresh).select(
         F.coalesce("old_id", "new_id").alias("id"), *ORDER_KEY, *[F.col("v." + c).alias(c) for c in cols],
-        F.coalesce(F.col("old_created"), run_time.cast("timestamp_ntz")).alias("created_at"))
+        F.coalesce(F.col("old_created"), run_time.cast("timestamp_ntz")).alias("created_at")).unionByName(others)
 
 
 def incoming_ratings(rating_records: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -79,7 +84,8 @@ def upsert_ratings(current: DataFrame, incoming: DataFrame, run_time: Column) ->
 
     Per (platform_id, platform_order_id, rating_type), existing rows first: the
     last row gives rating_value and comment, the first gives restaurant_id and
-    rating_date. Rows without an order id always append.
+    rating_date, also where only stored rows share a key. Rows without an order
+    id always append.
     """
     keyed_cur = current.where(F.col("platform_order_id").isNotNull())
     keyed_inc = incoming.where(F.col("platform_order_id").isNotNull())

@@ -1,9 +1,9 @@
 """Typed export records: cell-level cleaning jobs and the canonical record shapes.
 
 All jobs here are narrow projections of the parsed export lines
-(``mapping.layout_lines``): the cleaning of each cell is decided by its file's
-layout through a ``CASE integration_id`` expression, so the lines are read once
-and never shuffled after their header join.
+(``mapping.layout_lines``), which are never shuffled after their header join.
+Jobs on single cells look up each cell's rule in a small table; jobs on whole
+records apply the compiled rules of the line's layout.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from kitchenledger.operators.mapping import (
     compile_layouts, layout_lines, stage_layouts,
 )
 from kitchenledger.schemas import PLATFORM2_SEGMENTS
+from kitchenledger.sources.exports import materialised_once
 
 
 class ExportBatch:
@@ -62,136 +63,84 @@ class ExportBatch:
 
 # --- cell-level cleaning jobs ---------------------------------------------------------------
 
-def _cell_rows(batch: ExportBatch, pick: Callable[[FieldRule], bool],
-               build: Callable[[CompiledLayout, FieldRule, Column], dict[str, Column]],
-               types: dict[str, str], keep: Callable[[FieldRule, Column], Column] | None = None) -> DataFrame:
-    """One row per present cell whose mapping entry satisfies ``pick``."""
-    def structs(c: CompiledLayout) -> Column | None:
-        items = []
-        for f in c.layout.fields:
-            if not pick(f):
-                continue
-            cell = F.element_at(F.col("cells"), F.lit(f.header))
-            cond = F.map_contains_key(F.col("cells"), F.lit(f.header))
-            if keep is not None:
-                cond = cond & keep(f, cell)
-            values = build(c, f, cell)
-            if isinstance(values, Column):
-                row = C.let(values, lambda s, h=f.header: F.struct(
-                    F.lit(h).alias("column"), *[s[k].cast(t).alias(k) for k, t in types.items()]))
-            else:
-                row = F.struct(F.lit(f.header).alias("column"),
-                               *[values[k].cast(t).alias(k) for k, t in types.items()])
-            items.append(F.when(cond, row))
-        if not items:
-            return None
-        return F.filter(F.array(*items), lambda s: s.isNotNull())
-
-    fields = ", ".join(f"{k}: {t}" for k, t in types.items())
-    dtype = f"array<struct<column: string, {fields}>>"
-
-    def one(lines: DataFrame, compiled: dict[int, CompiledLayout]) -> DataFrame | None:
-        arr = structs(next(iter(compiled.values())))
-        if arr is None:
-            return None
-        return lines.select("file_id", "line_no", F.explode(arr.cast(dtype)).alias("c")).select(
-            "file_id", "line_no", "c.*")
+def _cells(batch: ExportBatch, pick: Callable[[FieldRule], bool]) -> DataFrame:
+    """file_id, line_no, column, cell and rule of every cell whose mapping entry satisfies ``pick``.
 
-    out = batch.union_by_layout(one)
-    if out is None:
-        none = F.lit(None).cast(dtype)
-        out = batch.lines.limit(0).select("file_id", "line_no", F.explode(none).alias("c")).select(
-            "file_id", "line_no", "c.*")
-    return out
+    The lines are parsed once for all layouts; their cells meet a table of rules
+    with one row per layout and header.
+    """
+    rules = [(lid, f.header, (f.transform, list(f.enum_values or ()), f.default if f.has_default else None))
+             for lid, c in batch.compiled.items() for f in c.layout.fields if pick(f)]
+    wanted = batch.lines.sparkSession.createDataFrame(
+        rules, "integration_id long, column string, rule struct<transform: string, enum_values: array<string>, default: string>")
+    cells = batch.lines.select("file_id", "line_no", "integration_id", F.explode("cells").alias("column", "cell"))
+    return materialised_once(cells.join(F.broadcast(wanted), ["integration_id", "column"])
+                             .select("file_id", "line_no", "column", "cell", "rule"))
 
 
-def _no_default(f: FieldRule) -> bool:
-    return not f.has_default
+def _cleaned(cells: DataFrame, value: Column) -> DataFrame:
+    return cells.select("file_id", "line_no", "column", value.alias("value"))
 
 
 def clean_numbers(batch: ExportBatch) -> DataFrame:
     """Money and count cells of 'number' fields (no transform, no default) as doubles."""
-    return _cell_rows(batch, lambda f: f.type == "number" and f.transform is None and _no_default(f),
-                      lambda c, f, cell: {"value": C.clean_number(cell)}, {"value": "double"})
+    return _cleaned(_cells(batch, lambda f: f.type == "number" and f.transform is None and not f.has_default), C.clean_number(F.col("cell")))
 
 
 def clean_booleans(batch: ExportBatch) -> DataFrame:
-    """Flag cells: exact ('1') for the exact transforms, lenient for plain 'boolean' fields."""
-    def pick(f: FieldRule) -> bool:
-        return f.transform in EXACT_BOOLEAN_TRANSFORMS or (f.type == "boolean" and f.transform is None)
-
-    def build(c, f, cell):
-        return {"value": C.exact_boolean(cell) if f.transform in EXACT_BOOLEAN_TRANSFORMS
-                else C.lenient_boolean(cell)}
-
-    def keep(f, cell):
-        return ~C.blank(cell) if f.has_default else F.lit(True)
+    """Flag cells: exact ('1') for the exact transforms, lenient for plain 'boolean' fields.
 
-    return _cell_rows(batch, pick, build, {"value": "boolean"}, keep)
+    Blank cells that a default replaces are left out.
+    """
+    cells = _cells(batch, lambda f: f.transform in EXACT_BOOLEAN_TRANSFORMS or (f.type == "boolean" and f.transform is None))
+    cell = F.col("cell")
+    return _cleaned(cells.where(F.col("rule.default").isNull() | ~C.blank(cell)),
+                    F.when(F.col("rule.transform").isNull(), C.lenient_boolean(cell)).otherwise(C.exact_boolean(cell)))
 
 
 def clean_strings(batch: ExportBatch) -> DataFrame:
     """Plain text cells: blank to null, or to '' / 'unknown' for the text-keeping transforms."""
-    def pick(f: FieldRule) -> bool:
-        return (f.type is None and _no_default(f)
-                and (f.transform is None or f.transform in EMPTY_STRING_TRANSFORMS
-                     or f.transform == "existsOrDefault"))
-
-    def build(c, f, cell):
-        if f.transform is None:
-            return {"value": C.plain_text(cell)}
-        return {"value": C.text_or(cell, "unknown" if f.transform == "existsOrDefault" else "")}
-
-    return _cell_rows(batch, pick, build, {"value": "string"})
+    cells = _cells(batch, lambda f: f.type is None and not f.has_default
+                   and f.transform in (None, "existsOrDefault", *EMPTY_STRING_TRANSFORMS))
+    kind, cell = F.col("rule.transform"), F.col("cell")
+    return _cleaned(cells, F.when(kind.isNull(), C.plain_text(cell)).when(kind == "existsOrDefault", C.text_or(cell, "unknown"))
+                    .otherwise(C.text_or(cell, "")))
 
 
 def clean_enums(batch: ExportBatch) -> DataFrame:
     """Category cells folded to the declared spelling of the layout's enum values."""
-    def build(c, f, cell):
-        folded = C.fold_enum_literal(cell, list(f.enum_values))
-        if f.has_default:
-            folded = F.when(C.blank(cell), F.lit(f.default)).otherwise(folded)
-        return {"value": folded}
-
-    return _cell_rows(batch, lambda f: f.type == "enum" and f.enum_values is not None and f.transform is None,
-                      build, {"value": "string"})
+    cells = _cells(batch, lambda f: f.type == "enum" and f.enum_values is not None and f.transform is None)
+    cell, default = F.col("cell"), F.col("rule.default")
+    return _cleaned(cells, F.when(C.blank(cell) & default.isNotNull(), default).otherwise(C.fold_enum(cell, F.col("rule.enum_values"))))
 
 
 def clean_timestamps(batch: ExportBatch) -> DataFrame:
     """Free-form date cells of 'date' fields as wall-clock timestamps (null if unreadable)."""
-    return _cell_rows(batch, lambda f: f.type == "date" and f.transform is None,
-                      lambda c, f, cell: {"value": C.free_timestamp(cell)}, {"value": "timestamp_ntz"})
+    return _cleaned(_cells(batch, lambda f: f.type == "date" and f.transform is None), C.free_timestamp(F.col("cell")))
 
 
 def clean_uk_timestamps(batch: ExportBatch) -> DataFrame:
     """Day-first timestamp cells with the flag for values that would stop the load."""
-    def build(c, f, cell):
-        return C.uk_timestamp_struct(cell)
-
-    return _cell_rows(batch, lambda f: f.transform in DAY_FIRST_TRANSFORMS, build,
-                      {"value": "timestamp_ntz", "error": "boolean"})
+    cells = _cells(batch, lambda f: f.transform in DAY_FIRST_TRANSFORMS)
+    return _cleaned(cells, C.uk_timestamp_struct(F.col("cell"))).select("file_id", "line_no", "column", "value.value", "value.error")
 
 
 def durations_to_minutes(batch: ExportBatch) -> DataFrame:
     """Duration cells as whole minutes with an error flag."""
-    def build(c, f, cell):
-        return C.let(C.duration_struct(cell),
-                     lambda s: F.struct(s["value"].alias("minutes"), s["error"].alias("error")))
-
-    return _cell_rows(batch, lambda f: f.transform == "timeToMinutes", build, {"minutes": "int", "error": "boolean"})
+    cells = _cells(batch, lambda f: f.transform == "timeToMinutes")
+    return _cleaned(cells, C.duration_struct(F.col("cell"))).select(
+        "file_id", "line_no", "column", F.col("value.value").alias("minutes"), "value.error")
 
 
 def normalize_delivery_type(batch: ExportBatch) -> DataFrame:
     """Fulfilment label cells mapped to DELIVERY, COLLECTION, PICKUP or UNKNOWN."""
-    return _cell_rows(batch, lambda f: f.transform == "deliveryType",
-                      lambda c, f, cell: {"value": C.delivery_type(cell)}, {"value": "string"})
+    return _cleaned(_cells(batch, lambda f: f.transform == "deliveryType"), C.delivery_type(F.col("cell")))
 
 
 def normalize_accept_status(batch: ExportBatch) -> DataFrame:
     """Auto-accept cells as 'accepted', a percentage label, 'unknown' or the text itself."""
-    rows = _cell_rows(batch, lambda f: f.transform == "deliveryPlatform2AcceptStatus",
-                      lambda c, f, cell: {"value": C.accept_status(cell)}, {"value": "string"})
-    return rows.select("file_id", "line_no", "value")
+    cells = _cells(batch, lambda f: f.transform == "deliveryPlatform2AcceptStatus")
+    return _cleaned(cells, C.accept_status(F.col("cell"))).drop("column")
 
 
 # --- record-level jobs ----------------------------------------------------------------------
@@ -230,6 +179,9 @@ def records(batch: ExportBatch) -> DataFrame:
     return shaped if shaped is not None else _shape(batch.lines.limit(0), {})
 
 
+CELL_ERROR = "struct<column: string, value: string, message: string>"
+
+
 def _shape(layout_lines: DataFrame, compiled: dict[int, CompiledLayout]) -> DataFrame:
     lines, staged = stage_layouts(layout_lines, compiled)
 
@@ -243,6 +195,7 @@ def _shape(layout_lines: DataFrame, compiled: dict[int, CompiledLayout]) -> Data
         P(lambda c: F.lit(c.layout.feeds("ratings")), "boolean").alias("feeds_ratings"),
         P(lambda c: c.skip_reason(), "string").alias("skip_reason"),
         P(lambda c: c.value_error(), "boolean").alias("value_error"),
+        P(lambda c: c.first_error(), CELL_ERROR).alias("first_error"),
         P(lambda c: c.nonblank_text("platform_order_id"), "string").alias("platform_order_id"),
         P(lambda c: c.nonblank_text("restaurant_name"), "string").alias("restaurant_name"),
         P(lambda c: c.nonblank_text("restaurant_external_id"), "string").alias("restaurant_external_id"),

@@ -159,7 +159,7 @@ class Resolution:
 
     dimension: DataFrame         # next restaurants table
     assignments: DataFrame       # file_id, line_no, restaurant_id
-    conflict_files: DataFrame    # file_id of files lost to a name conflict (none when only records are dropped)
+    conflict_files: DataFrame    # file_id of files lost to a name conflict, and the first conflict (none when only records are dropped)
     renames: DataFrame           # id, platform_id, external_id, old_name, new_name
     conflict_records: DataFrame  # file_id, line_no of the conflicting records
 
@@ -276,7 +276,9 @@ def resolve_restaurants(rows: DataFrame, restaurants: DataFrame, run_time: Colum
                .join(dimension.select("id", F.col("name").alias("new_name"), "external_id"), "id")
                .where(F.col("old_name") != F.col("new_name"))
                .select("id", "platform_id", "external_id", "old_name", "new_name"))
-    return Resolution(dimension, assignments, failed, renames,
+    lost = (replayed.where("kind = 'conflict'").join(failed, "file_id", "left_semi")
+            .groupBy("file_id").agg(F.min(F.struct("line_no", "name")).alias("conflict")))
+    return Resolution(dimension, assignments, lost, renames,
                       replayed_ids.where("kind = 'conflict'").select("file_id", "line_no"))
 
 

@@ -53,6 +53,7 @@ class LoadResult:
     quarantine: DataFrame | None = None
     platforms: DataFrame | None = None
     integrations: DataFrame | None = None
+    written: Tables | None = None     # the next tables, once they are written
     refused: DataFrame | None = None  # source, file_id, line_no, rule of records left out of a load that does not quarantine
 
     def tables(self) -> dict[str, DataFrame]:
@@ -72,13 +73,18 @@ class Prepared:
     batch: ExportBatch
 
 
-def prepare(t: Tables) -> Prepared:
+def prepare(t: Tables, stored: DataFrame | None = None) -> Prepared:
+    """``stored`` has the fingerprints of all export files (``update_fingerprints``); without it, all lines are read and hashed."""
     spark = t.spark
     checkpoint_root(spark)
     files, lines, integrations = t.export_files, t.export_lines, t.integrations
-    headers = file_headers(lines.join(files.select("file_id"), "file_id", "left_semi"))
+    if stored is None:
+        headers = file_headers(lines.join(files.select("file_id"), "file_id", "left_semi"))
+        fingerprints = file_fingerprint(files, lines).transform(materialize)
+    else:
+        fingerprints = stored.join(files.select("file_id"), "file_id", "left_semi")
+        headers = file_headers(fingerprints.where("line_count > 0").select("file_id", F.lit(1).alias("line_no"), F.col("header").alias("line")))
     detected = detect_integration(files, headers, integrations).transform(materialize)
-    fingerprints = file_fingerprint(files, lines).transform(materialize)
     decisions = A.skip_processed_files(detected, fingerprints, t.data_source_files).transform(materialize)
     loading = decisions.where(F.col("decision") == "load").select("file_id")
     batch = ExportBatch(files.join(loading, "file_id", "left_semi"), lines, integrations, detected)
@@ -102,24 +108,22 @@ def _outcomes(files: DataFrame, p: Prepared, audit: DataFrame) -> DataFrame:
                        "error_rows")
 
 
-def load(t: Tables, on_error: str = "fail", run_time: Column | None = None) -> LoadResult:
-    """Plan one load of every export file against the current tables (nothing is written)."""
+def load(t: Tables, on_error: str = "fail", run_time: Column | None = None, fingerprints: DataFrame | None = None) -> LoadResult:
+    """Plan one load of every export file against the current tables (nothing is written).
+
+    With stored ``fingerprints`` of all export files, only the lines of files that load are read.
+    """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
     run_time = run_time if run_time is not None else F.localtimestamp()
-    p = prepare(t)
+    p = prepare(t, fingerprints)
     recs = p.recs
     quarantine = refused = None
 
     if on_error == "fail":
-        checked = recs.withColumn("refused", F.size(Q.broken_rules(recs)) > 0)
         refused = Q.record_violations(recs)
-        orders_in, ratings_in = (shaped(checked.where(~F.col("refused"))) for shaped in (order_records, rating_records))
-        stats = A.line_stats(checked)
-        bad_files = stats.where(F.col("value_errors") > 0).select("file_id")
-        ok_orders = orders_in.join(bad_files, "file_id", "left_anti")
-        ok_ratings = ratings_in.join(bad_files, "file_id", "left_anti")
-        resolution = resolve_restaurants(_named(ok_orders, ok_ratings), t.restaurants, run_time,
+        stats, ok_orders, ok_ratings = sound_records(recs)
+        resolution = resolve_restaurants(named_records(ok_orders, ok_ratings), t.restaurants, run_time,
                                          drop_whole_file=True)
         audit = A.job_stats(p.decisions, p.fingerprints, t.export_files, stats,
                             resolution.conflict_files).transform(materialize)
@@ -135,7 +139,7 @@ def load(t: Tables, on_error: str = "fail", run_time: Column | None = None) -> L
         bad = broken.unionByName(errors).transform(materialize)
         ok_orders = orders_in.join(bad, ["file_id", "line_no"], "left_anti")
         ok_ratings = ratings_in.join(bad, ["file_id", "line_no"], "left_anti")
-        resolution = resolve_restaurants(_named(ok_orders, ok_ratings), t.restaurants, run_time,
+        resolution = resolve_restaurants(named_records(ok_orders, ok_ratings), t.restaurants, run_time,
                                          drop_whole_file=False)
         conflicts = resolution.conflict_records.select(
             "file_id", F.col("line_no").cast("int").alias("line_no"), F.lit("name_conflict").alias("code"))
@@ -149,11 +153,11 @@ def load(t: Tables, on_error: str = "fail", run_time: Column | None = None) -> L
                     .select("file_id",
                             (F.col("error_rows") + F.coalesce(F.col("quarantined"), F.lit(0))).alias("error_rows"),
                             (F.col("kept_rows") - F.coalesce(F.col("quarantined"), F.lit(0))).alias("kept_rows"),
-                            F.lit(0).alias("value_errors")))
+                            F.lit(0).alias("value_errors"), "first_error"))
         audit = A.job_stats(p.decisions, p.fingerprints, t.export_files, adjusted).transform(materialize)
 
     inc_orders = M.incoming_orders(ok_orders, resolution.assignments).transform(materialize)
-    inc_ratings = M.incoming_ratings(ok_ratings, resolution.assignments)
+    inc_ratings = M.incoming_ratings(ok_ratings, resolution.assignments).transform(materialize)
     next_orders = M.upsert_orders(t.orders, inc_orders, run_time)
     next_ratings = M.upsert_ratings(t.ratings, inc_ratings, run_time)
     jobs, job_ids = A.append_jobs(t.ingestion_jobs, audit, run_time)
@@ -162,7 +166,20 @@ def load(t: Tables, on_error: str = "fail", run_time: Column | None = None) -> L
                       ledger, audit, resolution, inc_orders, quarantine, t.platforms, t.integrations, refused)
 
 
-def _named(orders: DataFrame, ratings: DataFrame) -> DataFrame:
+def sound_records(recs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Line counts per file, and the order and rating records that load.
+
+    Records that break a rule of the canonical tables stay out, and so do all
+    records of a file with a value error.
+    """
+    checked = recs.withColumn("refused", F.size(Q.broken_rules(recs)) > 0)
+    stats = A.line_stats(checked)
+    bad_files = stats.where(F.col("value_errors") > 0).select("file_id")
+    orders, ratings = (shaped(checked.where(~F.col("refused"))).join(bad_files, "file_id", "left_anti") for shaped in (order_records, rating_records))
+    return stats, orders, ratings
+
+
+def named_records(orders: DataFrame, ratings: DataFrame) -> DataFrame:
     """The restaurant of each record, once for a line that feeds both tables."""
     columns = ["platform_id", "restaurant_name", "restaurant_external_id", "file_id", "line_no"]
     return orders.select(*columns).unionByName(ratings.where(~F.col("feeds_orders")).select(*columns))

@@ -82,6 +82,31 @@ RATINGS_SCHEMA = T.StructType([
     T.StructField("created_at", T.TimestampNTZType()),
 ])
 
+PLATFORMS_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("created_at", T.TimestampNTZType()),
+])
+
+FIELD_RULE = T.StructType([
+    T.StructField("target", T.StringType()),
+    T.StructField("type", T.StringType()),
+    T.StructField("enum_values", T.ArrayType(T.StringType())),
+    T.StructField("transform", T.StringType()),
+    T.StructField("required", T.BooleanType()),
+    T.StructField("default", T.StringType()),
+])
+
+INTEGRATIONS_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("platform_id", T.LongType()),
+    T.StructField("field_mapping", T.MapType(T.StringType(), FIELD_RULE)),
+    T.StructField("tables", T.ArrayType(T.StringType())),
+    T.StructField("is_active", T.BooleanType()),
+    T.StructField("created_at", T.TimestampNTZType()),
+])
+
 RESTAURANTS_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("name", T.StringType()),

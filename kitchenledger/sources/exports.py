@@ -151,6 +151,28 @@ def file_fingerprint(export_files: DataFrame, export_lines: DataFrame) -> DataFr
                     F.coalesce(F.col("line_count"), F.lit(0)).cast("bigint").alias("line_count")))
 
 
+STORED_SCHEMA = "file_id long, file_hash string, line_count long, header string, run int"
+
+
+def update_fingerprints(stored: DataFrame | None, export_files: DataFrame, export_lines: DataFrame) -> DataFrame:
+    """The store of file fingerprints with all export files in it; files that it holds already are not read again.
+
+    The store keeps each file's hash, line count and header line, and the run
+    that added it (1 for the first). A file is known by its file_id. New files
+    usually come with higher ids, so their range is passed to the scan of the
+    lines, which then skips the row groups of older files.
+    """
+    stored = stored if stored is not None else export_files.sparkSession.createDataFrame([], STORED_SCHEMA)
+    new = export_files.select("file_id").join(stored.select("file_id"), "file_id", "left_anti")
+    low, high = new.agg(F.min("file_id"), F.max("file_id")).first()
+    if low is None:
+        return stored
+    lines = export_lines.where(F.col("file_id").between(low, high)).join(new, "file_id", "left_semi")
+    header = lines.where("line_no = 1").groupBy("file_id").agg(F.min("line").alias("header"))
+    run = stored.agg(F.coalesce(F.max("run"), F.lit(0)) + 1).first()[0]
+    return stored.unionByName(file_fingerprint(new, lines).join(header, "file_id", "left").withColumn("run", F.lit(run)))
+
+
 def duplicate_files(export_files: DataFrame, export_lines: DataFrame) -> DataFrame:
     """Groups of export files with identical bytes: hash, count, ids and paths (by id)."""
     prints = file_fingerprint(export_files, export_lines).join(
