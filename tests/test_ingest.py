@@ -162,7 +162,7 @@ def test_refused_records_and_failed_files(spark):
     assert [tuple(r) for r in result.refused.collect()] == [("orders", 1, 3, "order_value_range")]
     jobs = {r.file_path: (r.status, r.processed_rows, r.error_rows, r.error_message) for r in result.jobs.collect()}
     assert jobs == {"/in/file1.csv": ("completed", 1, 1, None),
-                    "/in/file2.csv": ("failed", 1, 0, "1 lines with unreadable values")}
+                    "/in/file2.csv": ("failed", 1, 0, "Invalid time values")}
     held_back = I.load(load_tables(spark, folder), on_error="quarantine").quarantine
     assert dict(held_back.dtypes)["line_no"] == "int"
     assert sorted((r.file_id, r.line_no, r.reasons) for r in held_back.collect()) == [
