@@ -1,17 +1,20 @@
-"""Documents that are or carry a known licence, found by canonical lines.
+"""Documents that are or carry a known licence, found by digests of canonical text.
 
 Copies of a licence differ in case, punctuation, line breaks, spelling, title and the
 copyright lines at their top. Once these are evened out, equal licences have equal
-words. A document carries a licence if the words stand on lines of their own, with or
-without other text above and below. The first words of a document's lines are looked
-up in a hash set of those that licences begin with, so only few texts are compared.
+words, so equal digests. Digests of whole texts are joined to those of known licences.
+For licences with other text above or below, so are digests of those runs of whole
+lines that begin with the same word as a known licence and are as long.
 """
 
 from __future__ import annotations
 
 import json
+from hashlib import sha256
 from importlib import resources
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,38 +103,42 @@ def known_licenses(spark) -> DataFrame:
     return spark.range(1).select(F.inline(F.from_json(F.lit(rows), "array<struct<license:string,text:string>>")))
 
 
-def _on_own_lines(lines: Column, text: Column) -> Column:
-    """Whether canonical ``text`` begins and ends together with lines of ``lines``, whose words have one space or line feed between them."""
-    gaps = F.split(F.translate(lines, "\n", " "), text)
-    found = F.aggregate(F.slice(gaps, 1, F.size(gaps) - 1), F.struct(F.lit(0).alias("end"), F.lit(False).alias("own")), lambda a, gap: F.struct(
-        (a["end"] + F.length(gap) + F.length(text)).alias("end"),
-        (a["own"] | ((F.substring(lines, a["end"] + F.length(gap), F.lit(1)) == "\n")
-                     & (F.substring(lines, a["end"] + F.length(gap) + F.length(text) + 1, F.lit(1)) == "\n"))).alias("own")))
-    return found["own"]
+def _digests(lines: str, lengths: dict[str, list[int]]) -> list[str]:
+    """Digest of the whole canonical text, then of its runs of lines that may be a licence.
+
+    ``lengths`` has the lengths of known texts by their first word.
+    """
+    parts = [line for line in lines.split(" \n ") if line]
+    words = " ".join(parts)
+    starts = list(accumulate((len(line) + 1 for line in parts), initial=0))
+    after = set(starts[1:])
+    runs = {words[at:at + n] for line, at in zip(parts, starts) for n in lengths.get(line.split(" ", 1)[0], ()) if at + n + 1 in after}
+    return [sha256(run.encode()).hexdigest() for run in (words, *(runs - {words}))]
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``) its ``text_digest`` and the ``license`` that it is or carries, or null.
 
-    ``known`` has ``license`` and ``text``; of several with the same canonical text
-    the first by name counts. A document with several licences has all their names,
-    sorted, with commas between. A text of fewer than two words is no licence. Other columns are ignored.
+    ``known`` has ``license`` and ``text``, and is small enough for every task to
+    hold; of several with the same canonical text the first by name counts. A
+    document with several licences has all their names, sorted, with commas
+    between. A text of fewer than two words is no licence. Other columns are ignored.
     """
-    texts = (known.select("license", canonical(F.col("text")).alias("text")).where(F.col("text").contains(" "))
-             .groupBy("text").agg(F.min("license").alias("license")))
-    entries = texts.select(F.struct("license", "text", F.substring_index("text", " ", 2).alias("start")).alias("entry"))
-    # The known licences as one row, which only documents with a line that begins like one of them get to see.
-    starts = F.broadcast(entries.agg(F.collect_set("entry.start").alias("starts")))
-    table = F.broadcast(entries.agg(F.collect_list("entry").alias("known")))
-    begun = F.transform(F.regexp_extract_all("lines", F.lit(r"\n (?=([^ ]+ (?:\n )?[^ \n]+))"), F.lit(1)), lambda s: F.replace(s, F.lit("\n "), F.lit("")))
-    lines = docs.select("doc_id", _lines(F.col("text")).alias("lines")).crossJoin(starts).select(
-        "doc_id", "lines", F.array_intersect(begun, "starts").alias("begun"))
-    forms = F.array(F.struct(F.replace("lines", F.lit(" \n "), F.lit("\n")).alias("lines"), _joined(F.col("lines")).alias("words")))
-    held = F.flatten(F.transform(forms, lambda d: F.filter("known", lambda k: F.array_contains("begun", k["start"])
-                                                           & F.contains(d["words"], k["text"]) & _on_own_lines(d["lines"], k["text"]))))
-    names = F.array_join(F.array_sort(F.array_distinct(F.transform(held, lambda k: k["license"]))), ", ")
-    return lines.join(table, F.size("begun") > 0, "left").select(
-        "doc_id", F.sha2(F.encode(_joined(F.col("lines")), "utf-8"), 256).alias("text_digest"), F.nullif(names, F.lit("")).alias("license"))
+    texts = known.select("license", canonical(F.col("text")).alias("text")).where(F.col("text").contains(" "))
+    lengths: dict[str, list[int]] = {}
+    for row in texts.select(F.substring_index("text", " ", 1).alias("first"), F.length("text").alias("n")).distinct().collect():
+        lengths.setdefault(row["first"], []).append(row["n"])
+
+    def digests(lines: pa.Array) -> pa.Array:
+        return pa.array([_digests(text.as_py(), lengths) for text in lines], pa.list_(pa.string()))
+
+    table = texts.groupBy(F.sha2(F.encode("text", "utf-8"), 256).alias("digest")).agg(F.min("license").alias("license"))
+    # Rows are numbered since a doc_id may be null or stand on several.
+    digested = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
+                           F.arrow_udf(digests, "array<string>")(_lines(F.col("text"))).alias("digests"))
+    return (digested.select("row", "doc_id", F.get("digests", F.lit(0)).alias("text_digest"), F.explode("digests").alias("digest"))
+            .join(F.broadcast(table), "digest", "left").groupBy("row", "doc_id", "text_digest")
+            .agg(F.nullif(F.array_join(F.array_sort(F.collect_set("license")), ", "), F.lit("")).alias("license")).drop("row"))
 
 
 __all__ = ["canonical", "known_licenses", "scan_licenses"]

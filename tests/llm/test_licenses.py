@@ -38,3 +38,18 @@ def test_every_known_text_is_found_in_a_document(spark):
     rows = known.selectExpr("license AS doc_id", "concat('Above.\n', text, '\nBelow.') AS text")
     found = licenses.scan_licenses(rows, licenses.known_licenses(spark)).collect()
     assert len(found) > 20 and all(r.doc_id in (r.license or "").split(", ") for r in found)
+
+
+def test_digests_of_line_runs_match_a_search_of_all_runs(spark):
+    texts = ["a b", "a b c", "b c", "c a", "a b c a b"]  # made-up licences that overlap
+    documents = ["a b\nc a", "a\nb c\na b", "x a b\nb c", "c\na\nb\nc\na\nb", "b\n\nc x", "a b c a b", "", "a"]
+    known = spark.createDataFrame([(f"L{i}", t) for i, t in enumerate(texts)], "license string, text string")
+    frame = spark.createDataFrame([*enumerate(documents)], "doc_id long, text string")
+
+    def held(text):
+        lines = [x for x in text.split("\n") if x]
+        runs = {" ".join(lines[i:j]) for i in range(len(lines)) for j in range(i + 1, len(lines) + 1)}
+        return ", ".join(f"L{i}" for i, t in enumerate(texts) if t in runs) or None
+
+    found = {r.doc_id: r.license for r in licenses.scan_licenses(frame, known).collect()}
+    assert found == {i: held(t) for i, t in enumerate(documents)}
