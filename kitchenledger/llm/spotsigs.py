@@ -37,9 +37,10 @@ def signatures(text: Column) -> Column:
     anchor = "(?:" + "|".join([_FIRST, *ANCHORS]) + ") "
     words = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")
     marked = F.regexp_replace(F.concat(F.lit(f" {_FIRST} "), words, F.lit(f" {_LAST} {_LAST} ")), " {2,}", " ")
-    chain = f"(?<= ){anchor}(?=(?:{anchor})*+([^ ]+ (?:{anchor})*+[^ ]+) )"
-    chains = F.regexp_extract_all(marked, F.lit(chain), F.lit(1))
-    inner = F.transform(F.array_distinct(chains), lambda c: F.hash(F.regexp_replace(c, f"(?<= ){anchor}", "")))
+    # All anchors of a run begin the same chain, so one mark stands for them.
+    single = F.regexp_replace(marked, f"(?<= )(?:{anchor})++", f"{_FIRST} ")
+    chains = F.regexp_extract_all(single, F.lit(f"{_FIRST} (?=([^ ]+ (?:{_FIRST} )?+[^ ]+) )"), F.lit(1))
+    inner = F.transform(F.array_distinct(chains), lambda c: F.hash(F.replace(c, F.lit(f"{_FIRST} "), F.lit(""))))
     return F.array_sort(F.array_distinct(inner))
 
 

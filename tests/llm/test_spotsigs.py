@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
+
+from pyspark.sql import functions as F
 
 from kitchenledger.llm import spotsigs
 
@@ -26,3 +29,20 @@ def test_similar_fingerprints_equal_a_comparison_of_all_pairs(spark):
     found = spotsigs.similar_fingerprints(docs).collect()
     assert len(found) == len(expected) > 20
     assert {tuple(sorted((r.fingerprint, r.other))): r.likeness for r in found} == expected
+
+
+def test_signatures_match_a_plain_loop_and_long_runs_of_common_words_are_quick(spark):
+    def chains(text):
+        words = ["\u0001", *re.sub(r"[^\w]|_", " ", text.lower()).split(), "\u0002", "\u0002"]
+        rest = [[w for w in words[i + 1:] if w not in spotsigs.ANCHORS][:2] for i, w in enumerate(words[:-2])
+                if w == "\u0001" or w in spotsigs.ANCHORS]
+        return sorted({" ".join(r) for r in rest})
+
+    texts = ["", "the", "soup", "The soup of the day is the best of all", "a la carte in the the bar", "one the two the three"]
+    rows = [(i, t, chains(t)) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, chains array<string>")
+    for row in frame.select("text", spotsigs.signatures(F.col("text")).alias("got"),
+                            F.array_sort(F.transform("chains", lambda c: F.hash(c))).alias("want")).collect():
+        assert row.got == row.want, row.text
+    long = spark.range(1).select(F.concat(F.repeat(F.lit("the "), 1_000_000), F.lit("soup")).alias("text"))
+    assert len(long.select(spotsigs.signatures(F.col("text"))).first()[0]) == 1
