@@ -30,6 +30,8 @@ SYMBOLS = CLASSES * MEMBERS
 #: Counts of so many frequent words are sent to every task; those of all others are joined.
 FREQUENT = 100_000
 ROUNDS, LANES, WINDOW, STEP = 3, 256, 32, 0.05
+#: Steps, in whole windows, that lanes are laid out for at a time; bounds memory for very long texts.
+STRETCH = 512 * WINDOW
 END = 1  # stands for the end of a text among word hashes
 
 
@@ -187,15 +189,21 @@ def lanes(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
     rank = {lane: k for k, (_, lane) in enumerate(loads)}
     ends = np.array([load for load, _ in loads])
     steps = -(-int(ends[0]) // WINDOW) * WINDOW
-    symbol, owner = np.full((width, steps), -1, np.int16), np.zeros((width, steps), np.int32)
-    start = np.zeros((width, steps), bool)
-    for lane, load, i in placed:
-        lane, to = rank[lane], load + len(texts[i])
-        symbol[lane, load:to], owner[lane, load:to], start[lane, load] = texts[i], i, True
-    before = np.concatenate([np.zeros((width, 1), np.int16), symbol[:, :-1]], 1)
-    for at in range(0, steps, WINDOW):
-        busy = int((ends > at).sum())
-        yield tuple(np.ascontiguousarray(x[:busy, at:at + WINDOW].T) for x in (before, symbol, owner, start))
+    last = np.zeros((width, 1), np.int16)
+    for begin in range(0, steps, STRETCH):
+        size = (int((ends > begin).sum()), min(STRETCH, steps - begin))
+        symbol, owner, start = np.full(size, -1, np.int16), np.zeros(size, np.int32), np.zeros(size, bool)
+        for lane, load, i in placed:
+            low, high = max(load, begin), min(load + len(texts[i]), begin + size[1])
+            if low < high:
+                here = rank[lane], slice(low - begin, high - begin)
+                symbol[here], owner[here] = texts[i][low - load:high - load], i
+                start[rank[lane], low - begin] = low == load
+        before = np.concatenate([last[:size[0]], symbol[:, :-1]], 1)
+        last = symbol[:, -1:]
+        for at in range(0, size[1], WINDOW):
+            busy = int((ends > begin + at).sum())
+            yield tuple(np.ascontiguousarray(x[:busy, at:at + WINDOW].T) for x in (before, symbol, owner, start))
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:

@@ -44,3 +44,26 @@ def test_scores(spark, monkeypatch):
     held = [r for r in out if r.held_out and r.doc_id < 600]
     assert len(held) > 80 and sum(r.score for r in held) > sum(r.base_score for r in held)
     assert M.score_documents(spark.createDataFrame([], "doc_id long, text string"), F.lit(False)).count() == 0
+
+
+def test_a_very_long_text_is_laid_out_in_stretches():
+    long, short = np.arange(3 * M.STRETCH + 5) % 900, np.arange(40)
+    texts = [x.astype(np.int16) for x in (short, long, short + 1)]
+    read, size = [[], [], []], 0
+    for before, symbol, owner, start in M.lanes(texts):
+        size = max(size, symbol.size)
+        for lane in range(symbol.shape[1]):
+            for b, s, o, first in zip(before[:, lane], symbol[:, lane], owner[:, lane], start[:, lane]):
+                if s >= 0:
+                    assert first == (not read[o]) and (first or b == read[o][-1])
+                    read[o].append(s)
+    assert all(np.array_equal(r, t) for r, t in zip(read, texts)) and size <= 3 * M.WINDOW
+
+
+def test_training_raises_the_probability_of_its_texts():
+    texts = [np.array([3, 40, 3, 7], np.int16)]
+    flat = M.initial_parameters(np.ones(M.SYMBOLS)).astype(np.float32)
+    moved = flat
+    for _ in range(20):
+        moved = M.train(moved, texts)
+    assert M.log10_probabilities(moved, texts)[0] > M.log10_probabilities(flat, texts)[0] + 1
