@@ -23,6 +23,8 @@ from kitchenledger.session import Stages
 AXES = 6
 BLOCK = 1024
 LEAF = 64
+#: Components, over all its vectors, of the sample that the axes are fitted on.
+SAMPLE = 1 << 20
 #: Room for rounding in distances between projections; cosines themselves are compared without it.
 SLACK = 1e-6
 
@@ -93,39 +95,31 @@ def _normalised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(units, pa.binary())], ["vec_id", "label", "width", "unit"])
 
 
-def _matrix(units: pa.Array, size: int) -> np.ndarray:
-    """Unit vectors as rows, with zeros added up to ``size`` components."""
-    out = np.zeros((len(units), size))
-    for i, u in enumerate(units.to_pylist()):
-        x = np.frombuffer(u, "<f8")
-        out[i, :len(x)] = x
-    return out
+def _projected(units: pa.Array, axes: np.ndarray) -> np.ndarray:
+    """Unit vectors of any widths on the axes."""
+    vectors = (np.frombuffer(u, "<f8") for u in units.to_pylist())
+    return np.array([x @ axes[:len(x)] for x in vectors]).reshape(-1, AXES)
 
 
 def _principal_axes(classes: DataFrame) -> np.ndarray:
-    """The leading principal axes as columns; the driver receives one number per pair of components."""
-    size = classes.agg(F.max("width")).first()[0] or 1
+    """The leading principal axes of a sample, as columns.
 
-    def products(batches):
-        total = np.zeros((size + 1, size + 1))
-        for batch in batches:
-            x = np.hstack([_matrix(batch.column(0), size), np.ones((batch.num_rows, 1))])
-            total += x.T @ x
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["at", "total"])
-
-    sums = np.zeros((size + 1) ** 2)
-    for row in (classes.select("unit").mapInArrow(products, "at long, total double")
-                .groupBy("at").agg(F.sum("total").alias("total")).toLocalIterator()):
-        sums[row["at"]] = row["total"]
-    sums = sums.reshape(size + 1, size + 1)
-    n, mean = max(sums[-1, -1], 1), sums[-1, :-1] / max(sums[-1, -1], 1)
-    axes = np.linalg.eigh(sums[:-1, :-1] / n - np.outer(mean, mean))[1][:, ::-1][:, :AXES]
+    The sample has at most ``SAMPLE`` components in all, whatever the number and
+    width of the vectors. The join is exact with any orthonormal axes; those that
+    spread the vectors most only save comparisons.
+    """
+    size = classes.agg(F.max("width")).first()[0] or 1
+    sample = classes.select("unit").orderBy(F.xxhash64("unit"), "unit").limit(max(SAMPLE // size, 2)).collect()
+    rows = np.zeros((len(sample), size))
+    for row, (unit,) in zip(rows, sample):
+        row[:len(unit) // 8] = np.frombuffer(unit, "<f8")
+    axes = np.linalg.svd(rows - rows.mean(0), full_matrices=False)[2][:AXES].T if len(rows) else np.zeros((size, 0))
     return np.hstack([axes, np.zeros((size, AXES - axes.shape[1]))])
 
 
 def _with_cells(batches: Iterator[pa.RecordBatch], axes: np.ndarray, epsilon: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cells = np.floor(_matrix(batch.column(2), len(axes)) @ axes / epsilon).astype(np.int32)
+        cells = np.floor(_projected(batch.column(2), axes) / epsilon).astype(np.int32)
         yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(c) for c in cells.T)],
                                          [*batch.schema.names, *(f"c{i}" for i in range(AXES))])
 
@@ -140,7 +134,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], axes: np.ndarray) -> Iterator[pa.
             while to < batch.num_rows and to - at < BLOCK and (label[to], width[to]) == (label[at], width[at]):
                 to += 1
             part = batch.slice(at, to - at)
-            spot = _matrix(part.column(2), len(axes)) @ axes
+            spot = _projected(part.column(2), axes)
             ids = part.column(3).to_numpy()
             rows.append({"block": int(ids[0]), "label": label[at], "width": width[at], "low": spot.min(0).tolist(),
                          "high": spot.max(0).tolist(), "ids": ids.tobytes(), "copies": part.column(4).to_numpy().tobytes(),

@@ -51,3 +51,11 @@ def test_links_equal_all_pairs(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert E.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_a_very_wide_vector_is_compared_like_others(spark):
+    wide = [float(i % 7) for i in range(50_000)]
+    rows = [(1, wide, "a"), (2, [2 * x for x in wide], "a"), (3, [1.0, 0.0], "a"), (4, [1.0, 0.01], "a"), (5, [0.0, 1.0], "a")]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in E.near_duplicate_vectors(frame).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
