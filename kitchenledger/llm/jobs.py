@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kitchenledger.llm import (
     bpe, collocations, embedding_dedup, language_model, licenses, line_dedup, minhash, mixing, personal_data, toxicity, whitening,
 )
+from kitchenledger.session import materialize
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -71,7 +72,8 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that languages and qualities meet tempered weights."""
     docs = _table(spark, folder, "documents")
     labelled = domain_labels(docs, _table(spark, folder, "labels"))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    # Written once: a later scan can split the files differently and number the rows anew.
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered")
     return mixing.mix(rows, labelled, mixing.tempered_weights(labelled)).drop("row")
 
 

@@ -9,6 +9,8 @@ projected gradient steps; a step needs one number per domain from the whole corp
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +68,7 @@ def fit_rates(members: DataFrame, weights: list[float], epochs: float = 1.0, lea
     a positive ``least``, targets are raised together until none asks for less of a
     domain than that. Steps end when no domain's total moves by more than
     ``tolerance`` of its target. Targets out of reach are met as closely as possible.
+    Rates that still move after ``most_steps`` are used as they are, with a warning.
     """
     n = len(weights)
     tokens = [F.sum(F.col("n_tokens") * F.get("posteriors", F.lit(i))) for i in range(n)]
@@ -92,6 +95,8 @@ def fit_rates(members: DataFrame, weights: list[float], epochs: float = 1.0, lea
             break
         steps.append([(a - t) / h if h else 0.0 for a, t, h in zip(now, targets, have)])
         before = now
+    else:
+        warnings.warn(f"domain totals still move after {most_steps} steps", RuntimeWarning, stacklevel=2)
     return members.withColumn("rate", rate())
 
 
