@@ -4,9 +4,9 @@ Phrases are counted with double-array tries of candidates. A phrase can only be
 frequent if all phrases inside it are, and if the hash bucket that it falls in
 is, so two passes over the texts that shuffle nothing but hash counts leave few
 candidates and miss none. These are dealt to tries of bounded size, which are
-broadcast. A task then moves all word positions of a text through a trie at
-once, one symbol a step, and counts the accepting states they reach; the counts
-of all tasks are summed.
+broadcast, and each trie meets only texts in its languages. A task then moves
+all word positions of a text through a trie at once, one symbol a step, and
+counts the accepting states they reach; the counts of all tasks are summed.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitchenledger.llm.words import mix, word_hashes
+from kitchenledger.llm.words import binary_rows, mix, word_hashes
 from kitchenledger.session import Stages
 
 LONGEST = 3
@@ -29,7 +29,11 @@ LONGEST = 3
 SLICE, DOCUMENTS = 1 << 19, 1000
 #: Size in bits of the filter of frequent hash buckets that is broadcast. More buckets than it can tell apart only add candidates.
 FILTER_BITS = 27
-#: Phrases in one trie. Every further trie costs one more pass over the texts.
+#: Phrases are counted in 2**32 hash buckets; a task sums up 2**20 of them at a time.
+BUCKET_BITS, STRETCH_BITS = 32, 20
+#: Hashes that a task gathers before it hands their counts on or forgets them.
+GATHERED = 4_000_000
+#: Phrases in one trie. Every further trie costs one more pass over the texts in its languages.
 TRIE_PHRASES = 500_000
 SYMBOLS, DIGITS = 256, 3
 
@@ -133,39 +137,76 @@ def _frequent_buckets(texts: DataFrame, size: int, filters: list[np.ndarray], le
     shared = texts.sparkSession.sparkContext.broadcast(filters)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, n = [], 0
         for batch in batches:
             for lang, data in _by_language(batch):
                 words = split_words(data)
                 hashes = _phrase_hashes(lang, words)
-                found = hashes[size - 1][_possible(shared.value, hashes, words, size)]
-                bucket, n = np.unique(found >> np.uint64(16), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int64)), pa.array(n)], ["bucket", "n"])
-
-    place = F.shiftright("bucket", 48 - FILTER_BITS) + 1
-    maps = (texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-            .groupBy(F.bitmap_bucket_number(place).alias("part"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
+                chosen = hashes[size - 1][_possible(shared.value, hashes, words, size)]
+                found.append((chosen >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32))
+                n += len(chosen)
+                if n > GATHERED:
+                    yield _bucket_counts(np.concatenate(found))
+                    found, n = [], 0
+        if n:
+            yield _bucket_counts(np.concatenate(found))
+
+    sums = (texts.mapInArrow(count, "stretch int, places binary, counts binary").repartition("stretch").sortWithinPartitions("stretch")
+            .mapInArrow(lambda batches: _frequent_bits(batches, least), "stretch int, bits binary"))
+    width = 1 << (FILTER_BITS + STRETCH_BITS - BUCKET_BITS - 3)
     bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for part, found in maps.collect():
-        bits[(part - 1) * 4096:part * 4096] = np.frombuffer(found, np.uint8)
+    for stretch, found in sums.collect():
+        bits[stretch * width:(stretch + 1) * width] = np.frombuffer(found, np.uint8)
     return bits
 
 
+def _bucket_counts(buckets: np.ndarray) -> pa.RecordBatch:
+    """How often each bucket occurs, with one row for each stretch of buckets."""
+    bucket, n = np.unique(buckets, return_counts=True)
+    stretch, starts = np.unique(bucket >> np.uint32(STRETCH_BITS), return_index=True)
+    offsets = np.append(starts, len(bucket))
+    packed = [binary_rows(x, offsets) for x in (bucket & np.uint32((1 << STRETCH_BITS) - 1), n.astype(np.uint32))]
+    return pa.RecordBatch.from_arrays([pa.array(stretch.astype(np.int32)), *packed], ["stretch", "places", "counts"])
+
+
+def _frequent_bits(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The part of the filter that each stretch of buckets fills. Rows come sorted by stretch."""
+    totals, current = np.zeros(1 << STRETCH_BITS, np.int64), None
+
+    def filled() -> pa.RecordBatch:
+        often = np.zeros(1 << (FILTER_BITS + STRETCH_BITS - BUCKET_BITS), bool)
+        often[np.flatnonzero(totals >= least) >> (BUCKET_BITS - FILTER_BITS)] = True
+        return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([np.packbits(often, bitorder="little").tobytes()])],
+                                          ["stretch", "bits"])
+
+    for batch in batches:
+        for stretch, places, counts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            if stretch != current:
+                if current is not None:
+                    yield filled()
+                totals[:], current = 0, stretch
+            totals[np.frombuffer(places.as_buffer(), np.uint32)] += np.frombuffer(counts.as_buffer(), np.uint32)
+    if current is not None:
+        yield filled()
+
+
 def _candidates(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
     """lang and words of every phrase that may be frequent, and of every word in one."""
     shared = texts.sparkSession.sparkContext.broadcast(filters)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Sorted 64-bit hashes of phrases that this task has handed on, so that it does so once for most.
+        seen = np.zeros(0, np.uint64)
         for batch in batches:
             for lang, data in _by_language(batch):
                 words = split_words(data)
                 hashes = _phrase_hashes(lang, words)
                 for size in range(2, LONGEST + 1):
                     at = _possible(shared.value, hashes, words, size)
-                    key = np.zeros(len(at), np.int64)
-                    for k in range(size):
-                        key = key * len(words.distinct) + words.at[at + k]
-                    at = at[np.unique(key, return_index=True)[1]]
+                    found, first = np.unique(hashes[size - 1][at], return_index=True)
+                    new = ~np.isin(found, seen, assume_unique=True) if len(seen) else np.ones(len(found), bool)
+                    at = at[first[new]]
+                    seen = np.sort(np.append(seen if len(seen) < GATHERED else seen[:0], found[new]), kind="stable")
                     columns = [words.distinct.take(pa.array(words.at[at + k])) for k in range(size)]
                     columns += [pa.nulls(len(columns[0]), pa.string())] * (LONGEST - size)
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(columns[0]), pa.string()), *columns],
@@ -288,6 +329,21 @@ def _count_in_tries(texts: DataFrame, tries: dict[str, DoubleArrayTrie]) -> Data
     return texts.mapInArrow(count, "phrase_id long, n long").groupBy("phrase_id").agg(F.sum("n").alias("n"))
 
 
+def _shares(sizes: dict[str, int], room: int) -> list[tuple[list[str], int, int]]:
+    """Languages, number of the share, and shares: languages with few phrases go together, others are cut up."""
+    out: list[tuple[list[str], int, int]] = []
+    together, filled = [], 0
+    for lang, n in sorted(sizes.items(), key=lambda x: (x[1], x[0])):
+        if n > room:
+            out += [([lang], share, -(-n // room)) for share in range(-(-n // room))]
+            continue
+        if filled + n > room:
+            out.append((together, 0, 1))
+            together, filled = [], 0
+        together, filled = [*together, lang], filled + n
+    return [*out, (together, 0, 1)] if together else out
+
+
 def count_phrases(texts: DataFrame, least: int, stages: Stages, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
     """lang, words (array) and n of all phrases of up to three words that occur ``least`` times, and of their words.
 
@@ -299,17 +355,16 @@ def count_phrases(texts: DataFrame, least: int, stages: Stages, trie_phrases: in
     phrases = stages.keep(_candidates(texts, filters))
     words = phrases.select("lang", F.explode(F.array("first", "second", "third")).alias("first")).where("first IS NOT NULL").distinct()
     phrases = stages.keep(phrases.unionByName(words, allowMissingColumns=True).withColumn("phrase_id", F.monotonically_increasing_id()))
-    shares = max(-(-phrases.count() * 5 // (trie_phrases * 4)), 1)
-    counted = None
-    for share in range(shares):
+    counted = stages.spark.createDataFrame([], "phrase_id long, n long")
+    for langs, share, shares in _shares(dict(phrases.groupBy("lang").count().collect()), max(trie_phrases * 4 // 5, 1)):
         # Phrases with the same first two words share a trie.
-        chosen = phrases.where(F.pmod(F.xxhash64("lang", "first", "second"), F.lit(shares)) == share).toArrow()
+        mine = F.col("lang").isin(langs)
+        chosen = phrases.where(mine & (F.pmod(F.xxhash64("lang", "first", "second"), F.lit(shares)) == share)).toArrow()
         tries = {}
         for lang in chosen["lang"].unique().to_pylist():
-            mine = chosen.filter(pc.equal(chosen["lang"], lang)).combine_chunks()
-            tries[lang] = DoubleArrayTrie([mine[c].combine_chunks() for c in ("first", "second", "third")], mine["phrase_id"].to_numpy())
-        part = stages.keep(_count_in_tries(texts, tries))
-        counted = part if counted is None else counted.unionByName(part)
+            own = chosen.filter(pc.equal(chosen["lang"], lang)).combine_chunks()
+            tries[lang] = DoubleArrayTrie([own[c].combine_chunks() for c in ("first", "second", "third")], own["phrase_id"].to_numpy())
+        counted = counted.unionByName(stages.keep(_count_in_tries(texts.where(mine), tries)))
     return stages.keep(phrases.join(counted, "phrase_id").select(
         "lang", F.array_compact(F.array("first", "second", "third")).alias("words"), "n"))
 
