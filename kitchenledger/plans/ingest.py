@@ -204,9 +204,9 @@ def write_tables(result: LoadResult, folder: str, spark: SparkSession | None = N
 
 
 def restart_report(jobs_before: DataFrame, export_files: DataFrame, audit: DataFrame) -> DataFrame:
-    """Per job left pending by a stopped run: whether a file with its path loads in this run."""
+    """Per job left pending by a stopped run: whether a file with its path loads in this run. A file that fails does not."""
     pending = jobs_before.where(F.col("status") == "pending").select(F.col("id").alias("job_id"), "file_path")
-    loading = (audit.select("file_id").join(export_files.select("file_id", "file_path"), "file_id")
+    loading = (audit.where(F.col("status") == "completed").select("file_id").join(export_files.select("file_id", "file_path"), "file_id")
                .select("file_path").distinct().withColumn("reloaded", F.lit(True)))
     return (pending.join(loading, "file_path", "left")
             .select("job_id", "file_path", F.coalesce(F.col("reloaded"), F.lit(False)).alias("reloaded")))

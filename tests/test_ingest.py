@@ -163,6 +163,10 @@ def test_refused_records_and_failed_files(spark):
     jobs = {r.file_path: (r.status, r.processed_rows, r.error_rows, r.error_message) for r in result.jobs.collect()}
     assert jobs == {"/in/file1.csv": ("completed", 1, 1, None),
                     "/in/file2.csv": ("failed", 1, 0, "Invalid time values")}
+    stopped = spark.createDataFrame([(7, "/in/file1.csv", "pending"), (8, "/in/file2.csv", "pending"), (9, "/in/gone.csv", "pending"),
+                                     (10, "/in/file1.csv", "completed")], "id long, file_path string, status string")
+    report = I.restart_report(stopped, load_tables(spark, folder).export_files, result.audit)
+    assert {tuple(r) for r in report.collect()} == {(7, "/in/file1.csv", True), (8, "/in/file2.csv", False), (9, "/in/gone.csv", False)}
     held_back = I.load(load_tables(spark, folder), on_error="quarantine").quarantine
     assert dict(held_back.dtypes)["line_no"] == "int"
     assert sorted((r.file_id, r.line_no, r.reasons) for r in held_back.collect()) == [
