@@ -67,3 +67,19 @@ def test_training_raises_the_probability_of_its_texts():
     for _ in range(20):
         moved = M.train(moved, texts)
     assert M.log10_probabilities(moved, texts)[0] > M.log10_probabilities(flat, texts)[0] + 1
+
+
+def test_gradients_equal_finite_differences(monkeypatch):
+    monkeypatch.setattr(M, "LANES", 2)  # so that texts also start in the middle of a lane
+    rng = np.random.default_rng(5)
+    texts = [rng.integers(0, M.SYMBOLS, n).astype(np.int16) for n in (20, 14, 9, 12)]
+    flat = rng.normal(0, 0.3, len(M.initial_parameters(np.ones(M.SYMBOLS)))).astype(np.float32)
+    # The first step of training is g / sqrt(1e-6 + g * g), times STEP, for the gradient g of the mean loss.
+    moved = (flat.astype(float) - M.train(flat, texts)) / M.STEP
+    gradient = moved * 1e-3 / np.sqrt(np.maximum(1 - moved ** 2, 1e-12)) * 2 * M.WINDOW
+    for name in M.SHAPES:
+        along = np.zeros_like(flat)
+        M.unpacked(along)[name][:] = M.unpacked(gradient)[name]
+        length = np.linalg.norm(along)
+        ahead, behind = (M.log10_probabilities(flat + sign * 0.02 * along / length, texts).sum() * np.log(10) for sign in (1, -1))
+        assert np.isclose((behind - ahead) / 0.04, length, rtol=0.03), name
