@@ -10,9 +10,8 @@ A ``LineIndex`` holds what is known about the lines of all indexed documents:
   ``min_docs`` documents. A key enters its filter when its count reaches that
   number and leaves it when a deletion takes the count below it.
 
-To clean documents, their lines are first tested against the filters, which are
-small enough to send to every task slice by slice; only the few lines that pass
-are looked up in the exact counts.
+To clean documents, their lines are first tested against the filters; only the
+few lines that pass are looked up in the exact counts.
 """
 
 from __future__ import annotations
@@ -32,8 +31,8 @@ from kitchenledger.session import materialize
 STRIPPED = b" \t\n\x0b\x0c\r"
 #: A filter has 8192 buckets of four 16-bit fingerprints (64 KB). Planned at half its room, it can grow.
 BUCKETS, SLOTS, PLANNED = 8192, 4, 16384
-#: At most so many filters are broadcast at once: 16 MB.
-SLICE = 256
+#: At most so many filters are broadcast: 16 MB.
+BROADCAST = 256
 FILTERS = "shard long, buckets array<long>"
 
 
@@ -87,17 +86,9 @@ def clean_documents(index: LineIndex, docs: DataFrame) -> DataFrame:
     """
     references = index.references.withColumn("code", F.xxhash64("key"))
     references = references.withColumn("shard", F.pmod("code", F.lit(index.shards)))
-    slices = -(-index.shards // SLICE)
-    if slices > 1:
-        references = materialize(references.withColumn("slice", F.floor(F.col("shard") / SLICE)),
-                                 "line-slices", partition_by="slice")
-    suspects = None
-    for k in range(slices):
-        part = references.where(F.col("slice") == k) if slices > 1 else references
-        filters = index.filters.where(F.col("shard").between(k * SLICE, (k + 1) * SLICE - 1)).withColumnRenamed(
-            "shard", "of_shard")
-        found = part.join(F.broadcast(filters), (F.col("shard") == F.col("of_shard")) & _may_hold(), "left_semi")
-        suspects = found if suspects is None else suspects.unionByName(found)
+    # Few filters go to every task. More meet the lines of their shard in a sort-merge join, whose hot shards Spark can split.
+    filters = index.filters.withColumnRenamed("shard", "of_shard").hint("broadcast" if index.shards <= BROADCAST else "merge")
+    suspects = references.join(filters, (F.col("shard") == F.col("of_shard")) & _may_hold(), "left_semi")
     repeated = index.counts.where(F.col("n_docs") >= index.min_docs).select("key", "last_doc_id")
     dropped = (suspects.select("key", "doc_id").join(repeated, "key").where("doc_id < last_doc_id")
                .groupBy("doc_id").agg(F.collect_set("key").alias("_keys")).withColumnRenamed("doc_id", "_id"))
@@ -174,7 +165,15 @@ def _may_hold() -> Column:
 def _new_filters(counts: DataFrame, min_docs: int) -> tuple[DataFrame, int]:
     repeated = counts.where(F.col("n_docs") >= min_docs)
     shards = max(1, -(-repeated.count() // PLANNED))
-    return _changed_filters(None, repeated.select("key", F.lit(True).alias("enters")), shards), shards
+    while True:
+        filters = _changed_filters(None, repeated.select("key", F.lit(True).alias("enters")), shards)
+        if not _any_full(filters):
+            return filters, shards
+        shards *= 2
+
+
+def _any_full(filters: DataFrame) -> bool:
+    return bool(filters.where(F.col("buckets").isNull()).limit(1).count())
 
 
 def _changed_filters(filters: DataFrame | None, changes: DataFrame, shards: int) -> DataFrame:
@@ -240,7 +239,7 @@ def _updated(index: LineIndex, references: DataFrame, changed: DataFrame) -> Lin
     changes = (now.join(was, "key", "left_anti").withColumn("enters", F.lit(True))
                .unionByName(was.join(now, "key", "left_anti").withColumn("enters", F.lit(False))))
     filters, shards = _changed_filters(index.filters, changes, index.shards), index.shards
-    if filters.where(F.col("buckets").isNull()).limit(1).count():
+    if _any_full(filters):
         filters, shards = _new_filters(counts, index.min_docs)
     return replace(index, references=references, counts=counts, filters=filters, shards=shards)
 

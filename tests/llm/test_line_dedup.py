@@ -59,6 +59,22 @@ def test_equals_a_plain_loop_and_can_be_undone(spark):
     assert {tuple(r) for r in back.counts.collect()} == {tuple(r) for r in index.counts.collect()}
 
 
+def test_many_filters_are_joined_by_shard(spark, monkeypatch):
+    monkeypatch.setattr(L, "PLANNED", 5)
+    monkeypatch.setattr(L, "BROADCAST", 2)
+    rows = texts(120)
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    index = L.build_index(frame)
+    assert index.shards > 2 and cleaned(index, frame) == expected(rows)
+
+
+def test_filters_that_run_full_are_built_anew(spark, monkeypatch):
+    monkeypatch.setattr(L, "PLANNED", 10 ** 6)
+    counts = spark.range(L.BUCKETS * L.SLOTS + 1000).selectExpr("cast(cast(id AS string) AS binary) AS key", "3L AS n_docs")
+    filters, shards = L._new_filters(counts, 3)
+    assert shards == 2 and filters.where("buckets IS NOT NULL").count() == 2
+
+
 def test_empty_table_and_null_id(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert L.clean_documents(L.build_index(empty), empty).count() == 0
