@@ -3,15 +3,17 @@
 Phrases are counted with double-array tries of candidates. A phrase can only be
 frequent if all phrases inside it are, and if the hash bucket that it falls in
 is, so two passes over the texts that shuffle nothing but hash counts leave few
-candidates and miss none. These are dealt to tries of bounded size, which are
-broadcast, and each trie meets only texts in its languages. A task then moves
-all word positions of a text through a trie at once, one symbol a step, and
-counts the accepting states they reach; the counts of all tasks are summed.
+candidates and miss none. In a third pass, each task gathers a stretch of text,
+puts the candidates in it into tries of bounded size, moves all word positions
+through a trie at once, one symbol a step, and counts the accepting states they
+reach. The counts of all stretches are summed. So the number of passes does not
+depend on how many phrases there are.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,9 +33,9 @@ SLICE, DOCUMENTS = 1 << 19, 1000
 FILTER_BITS = 27
 #: Phrases are counted in 2**32 hash buckets; a task sums up 2**20 of them at a time.
 BUCKET_BITS, STRETCH_BITS = 32, 20
-#: Hashes that a task gathers before it hands their counts on or forgets them.
+#: Hashes, or words, that a task gathers before it hands their counts on.
 GATHERED = 4_000_000
-#: Phrases in one trie. Every further trie costs one more pass over the texts in its languages.
+#: Phrases in one trie. A task builds its tries one after the other.
 TRIE_PHRASES = 500_000
 SYMBOLS, DIGITS = 256, 3
 
@@ -190,29 +192,26 @@ def _frequent_bits(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa
         yield filled()
 
 
-def _candidates(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
-    """lang and words of every phrase that may be frequent, and of every word in one."""
-    shared = texts.sparkSession.sparkContext.broadcast(filters)
+def _joined(parts: list[Words]) -> Words:
+    """The words of several stretches as those of one."""
+    numbered = pa.concat_arrays([p.distinct for p in parts]).dictionary_encode()
+    numbers = np.split(numbered.indices.to_numpy(), np.cumsum([len(p.distinct) for p in parts])[:-1])
+    return Words(numbered.dictionary, np.concatenate([n[p.at] for n, p in zip(numbers, parts)]), np.concatenate([p.follows for p in parts]))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Sorted 64-bit hashes of phrases that this task has handed on, so that it does so once for most.
-        seen = np.zeros(0, np.uint64)
-        for batch in batches:
-            for lang, data in _by_language(batch):
-                words = split_words(data)
-                hashes = _phrase_hashes(lang, words)
-                for size in range(2, LONGEST + 1):
-                    at = _possible(shared.value, hashes, words, size)
-                    found, first = np.unique(hashes[size - 1][at], return_index=True)
-                    new = ~np.isin(found, seen, assume_unique=True) if len(seen) else np.ones(len(found), bool)
-                    at = at[first[new]]
-                    seen = np.sort(np.append(seen if len(seen) < GATHERED else seen[:0], found[new]), kind="stable")
-                    columns = [words.distinct.take(pa.array(words.at[at + k])) for k in range(size)]
-                    columns += [pa.nulls(len(columns[0]), pa.string())] * (LONGEST - size)
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(columns[0]), pa.string()), *columns],
-                                                     ["lang", "first", "second", "third"])
 
-    return texts.mapInArrow(find, "lang string, first string, second string, third string").distinct()
+def _candidates(lang: str, words: Words, filters: list[np.ndarray]) -> list[pa.Array]:
+    """First, second and third words of every phrase in ``words`` that may be frequent, and of every single word."""
+    hashes, found = _phrase_hashes(lang, words), []
+    for size in range(1, LONGEST + 1):
+        at = _possible(filters, hashes, words, size)
+        # Equal phrases, and no others, have equal keys.
+        key = words.at[at].astype(np.int64)
+        for k in range(1, size):
+            key = (np.unique(key, return_inverse=True)[1] if k > 1 else key) * len(words.distinct) + words.at[at + k]
+        at = at[np.unique(key, return_index=True)[1]]
+        found.append([words.at[at + k] if k < size else np.full(len(at), -1, words.at.dtype) for k in range(LONGEST)])
+    numbers = [np.concatenate(column) for column in zip(*found)]
+    return [words.distinct.take(pa.array(n, mask=n < 0)) for n in numbers]
 
 
 class DoubleArrayTrie:
@@ -304,69 +303,45 @@ def _free_bases(owner: np.ndarray, symbols: np.ndarray, n: np.ndarray) -> np.nda
     return base
 
 
-def _count_in_tries(texts: DataFrame, tries: dict[str, DoubleArrayTrie]) -> DataFrame:
-    """phrase_id and n of the phrases of some tries, one for each language."""
-    shared = texts.sparkSession.sparkContext.broadcast(tries)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached: dict[str, list[np.ndarray]] = {}
-
-        def summed(lang: str) -> pa.RecordBatch:
-            trie = shared.value[lang]
-            n = np.bincount(np.concatenate(reached.pop(lang)), minlength=len(trie.phrase))
-            accepting = np.flatnonzero((n > 0) & (trie.phrase >= 0))
-            return pa.RecordBatch.from_arrays([pa.array(trie.names[trie.phrase[accepting]]), pa.array(n[accepting])], ["phrase_id", "n"])
-
-        for batch in batches:
-            for lang, data in _by_language(batch):
-                if lang in shared.value:
-                    reached.setdefault(lang, []).append(shared.value[lang].count(split_words(data)))
-                    if sum(map(len, reached[lang])) > 4_000_000:
-                        yield summed(lang)
-        for lang in list(reached):
-            yield summed(lang)
-
-    return texts.mapInArrow(count, "phrase_id long, n long").groupBy("phrase_id").agg(F.sum("n").alias("n"))
-
-
-def _shares(sizes: dict[str, int], room: int) -> list[tuple[list[str], int, int]]:
-    """Languages, number of the share, and shares: languages with few phrases go together, others are cut up."""
-    out: list[tuple[list[str], int, int]] = []
-    together, filled = [], 0
-    for lang, n in sorted(sizes.items(), key=lambda x: (x[1], x[0])):
-        if n > room:
-            out += [([lang], share, -(-n // room)) for share in range(-(-n // room))]
-            continue
-        if filled + n > room:
-            out.append((together, 0, 1))
-            together, filled = [], 0
-        together, filled = [*together, lang], filled + n
-    return [*out, (together, 0, 1)] if together else out
+def _counted(lang: str, words: Words, filters: list[np.ndarray], trie_phrases: int) -> Iterator[pa.RecordBatch]:
+    """lang, phrase and n of the candidates in ``words``, counted with tries of bounded size."""
+    phrases = _candidates(lang, words, filters)
+    for start in range(0, len(phrases[0]), trie_phrases):
+        chosen = [p.slice(start, trie_phrases) for p in phrases]
+        trie = DoubleArrayTrie(chosen, np.arange(len(chosen[0])))
+        reached = trie.phrase[trie.count(words)]
+        n = np.bincount(reached[reached >= 0], minlength=len(trie.names))
+        yield pa.RecordBatch.from_arrays([pa.array([lang], pa.string()).take(pa.array(np.zeros(len(n), np.int8))),
+                                          pc.binary_join_element_wise(*chosen, " ", null_handling="skip"), pa.array(n)], ["lang", "phrase", "n"])
 
 
 def count_phrases(texts: DataFrame, least: int, stages: Stages, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
-    """lang, words (array) and n of all phrases of up to three words that occur ``least`` times, and of their words.
+    """lang, words (array) and n of all phrases of up to three words that occur ``least`` times.
 
     ``texts`` has the columns lang and text, neither null.
     """
     filters: list[np.ndarray] = []
     for size in range(2, LONGEST + 1):
         filters.append(_frequent_buckets(texts, size, filters, least))
-    phrases = stages.keep(_candidates(texts, filters))
-    words = phrases.select("lang", F.explode(F.array("first", "second", "third")).alias("first")).where("first IS NOT NULL").distinct()
-    phrases = stages.keep(phrases.unionByName(words, allowMissingColumns=True).withColumn("phrase_id", F.monotonically_increasing_id()))
-    counted = stages.spark.createDataFrame([], "phrase_id long, n long")
-    for langs, share, shares in _shares(dict(phrases.groupBy("lang").count().collect()), max(trie_phrases * 4 // 5, 1)):
-        # Phrases with the same first two words share a trie.
-        mine = F.col("lang").isin(langs)
-        chosen = phrases.where(mine & (F.pmod(F.xxhash64("lang", "first", "second"), F.lit(shares)) == share)).toArrow()
-        tries = {}
-        for lang in chosen["lang"].unique().to_pylist():
-            own = chosen.filter(pc.equal(chosen["lang"], lang)).combine_chunks()
-            tries[lang] = DoubleArrayTrie([own[c].combine_chunks() for c in ("first", "second", "third")], own["phrase_id"].to_numpy())
-        counted = counted.unionByName(stages.keep(_count_in_tries(texts.where(mine), tries)))
-    return stages.keep(phrases.join(counted, "phrase_id").select(
-        "lang", F.array_compact(F.array("first", "second", "third")).alias("words"), "n"))
+    shared = texts.sparkSession.sparkContext.broadcast(filters)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: dict[str, list[Words]] = {}
+        sizes: Counter[str] = Counter()
+        for batch in batches:
+            for lang, data in _by_language(batch):
+                words = split_words(data)
+                gathered.setdefault(lang, []).append(words)
+                sizes[lang] += len(words)
+                if sizes.total() > GATHERED:
+                    largest = max(sizes, key=sizes.get)
+                    del sizes[largest]
+                    yield from _counted(largest, _joined(gathered.pop(largest)), shared.value, trie_phrases)
+        for lang, parts in gathered.items():
+            yield from _counted(lang, _joined(parts), shared.value, trie_phrases)
+
+    counted = texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return stages.keep(counted.where(F.col("n") >= least).select("lang", F.split("phrase", " ").alias("words"), "n"))
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:

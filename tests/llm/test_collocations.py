@@ -59,6 +59,16 @@ def test_equals_plain_counting(spark, monkeypatch):
         assert sorted(map(tuple, found)) == expected(rows, least, top)
 
 
+def test_more_tries_read_the_texts_no_more_often(spark, monkeypatch):
+    docs = spark.createDataFrame(made_up_rows(150), "doc_id long, lang string, text string")
+    written = []
+    monkeypatch.setattr(C.Stages, "keep", lambda self, df, keep=C.Stages.keep, **named: written.append(df) or keep(self, df, **named))
+    few = C.collocations(docs, least=3).collect()
+    once = len(written)
+    assert sorted(C.collocations(docs, least=3, trie_phrases=40).collect()) == sorted(few)
+    assert len(written) == 2 * once
+
+
 def test_no_documents(spark):
     assert C.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
