@@ -31,6 +31,14 @@ def test_mixing_keeps_every_document_when_file_splits_change(spark, tmp_path, mo
         spark.conf.unset("spark.sql.files.minPartitionNum")
 
 
+def test_mixing_repeats_documents_of_a_rare_language(spark, tmp_path):
+    docs = [(i, f"{'pain' if i % 16 == 0 else 'soup'} number", "fr" if i % 16 == 0 else "en") for i in range(640)]
+    given = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    spark.createDataFrame([(i, 1) for i in range(640)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    used = Counter(r.lang for r in corpus_pipeline.mix_domains(spark, given, str(tmp_path)).collect())
+    assert used["en"] >= 600 and used["fr"] >= 1.4 * 40
+
+
 def test_stages_keep_extra_columns_whose_names_they_use_themselves(spark, tmp_path):
     extra = ["copies", "row", "severity", "toxic", "n_lines", "n_dropped", "document", "kept", "a.b"]
     words = "soup bread salad rice beans fish lemon pepper onion garlic".split()
