@@ -28,11 +28,13 @@ def hourly_totals(orders: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("order_count"), F.sum("order_value").cast("decimal(20,2)").alias("revenue")))
 
 
-def run_hourly_orders(spark: SparkSession, orders_path: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def run_hourly_orders(spark: SparkSession, orders_path: str, out_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """Run the streaming aggregation over every file now under ``orders_path`` and return the result.
 
     ``out_dir`` keeps the checkpoint (progress and state) and the result table;
     running again with the same ``out_dir`` resumes where the last run stopped.
+    Every micro-batch updates all state and writes the whole result, so a
+    micro-batch takes many files.
     """
     schema = spark.read.parquet(orders_path).schema
     source = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)

@@ -11,6 +11,7 @@ import pytest
 
 from kitchenledger.plans import ingest as I
 from kitchenledger.sources.tables import load_tables
+from kitchenledger.streaming.hourly import run_hourly_orders
 from kitchenledger.streaming.ingest import run_streaming_ingest
 from test_ingest import FILES, build_folder
 
@@ -50,3 +51,12 @@ def test_resumes_after_crashes_and_follows_arrival(spark, monkeypatch):
     done = run_streaming_ingest(spark, folder, out)
     assert [(r.platform_order_id, r.order_value) for r in done.orders.collect()] == [("A1", Decimal("20.00"))]
     assert done.ingestion_jobs.count() == 2
+
+
+def test_hourly_orders_take_many_files_in_one_micro_batch(spark, tmp_path):
+    orders = spark.range(40).selectExpr("id % 2 AS platform_id", "TIMESTAMP_NTZ '2024-05-01 10:30:00' AS order_datetime",
+                                        "CAST(5 AS DECIMAL(10,2)) AS order_value")
+    orders.repartition(12).write.parquet(f"{tmp_path}/orders")
+    hourly = run_hourly_orders(spark, f"{tmp_path}/orders", f"{tmp_path}/out").collect()
+    assert sorted((r.platform_id, r.order_count, float(r.revenue)) for r in hourly) == [(0, 20, 100.0), (1, 20, 100.0)]
+    assert len(list((tmp_path / "out/checkpoint/commits").glob("[0-9]*"))) == 1
