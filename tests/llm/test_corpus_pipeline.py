@@ -36,7 +36,7 @@ def test_mixing_repeats_documents_of_a_rare_language(spark, tmp_path):
     given = spark.createDataFrame(docs, "doc_id long, text string, lang string")
     spark.createDataFrame([(i, 1) for i in range(640)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     used = Counter(r.lang for r in corpus_pipeline.mix_domains(spark, given, str(tmp_path)).collect())
-    assert used["en"] >= 600 and used["fr"] >= 1.4 * 40
+    assert used["en"] >= 600 and used["fr"] >= 150
 
 
 def test_stages_keep_extra_columns_whose_names_they_use_themselves(spark, tmp_path):
