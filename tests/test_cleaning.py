@@ -79,6 +79,11 @@ def test_delivery_type_and_accept_status(spark):
         "accepted", "86%", "28%", "100%", "8500%", "Off", "unknown"]
 
 
+def test_split_csv_line_trims_every_cell(spark):
+    lines = [line for c in C.EDGE_CHARS for line in (f"{c}a,b c,d", f"a,{c}b c,d", f"a{c},b c,d", f"a,b c{c},d", f"a,b c,{c}d", f"a,b c,d{c}")]
+    assert run(spark, lines, C.split_csv_line) == [["a", "b c", "d"]] * len(lines)
+
+
 def test_split_csv_line(spark):
     lines = ['a,b,c', '', 'a,,b,', '"Fish, Chips",T1,"£1,234.50"', 'Said ""great""', '"Said ""great"""',
              '"a"",b', '""a', '"""x', '"a"b"c', ',', ' x , "y" ', "﻿Partner,\tB "]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from test_report import CASES
@@ -34,3 +36,9 @@ def test_record_shaping_stays_in_the_jvm(tables):
     batch = RC.ExportBatch(tables.export_files, tables.export_lines, tables.integrations)
     plan = plan_of(RC.records(batch))
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_lines_meet_their_layout_before_they_are_split(tables):
+    plan = plan_of(RC.records(RC.ExportBatch(tables.export_files, tables.export_lines, tables.integrations)))
+    assert "integration_id" in plan and "Exchange hashpartitioning" not in plan
+    assert not re.search(r"Filter [^\n]*integration_id[^\n]*\n[^\n]*Generate", plan)
