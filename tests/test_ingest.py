@@ -171,3 +171,7 @@ def test_refused_records_and_failed_files(spark):
     assert dict(held_back.dtypes)["line_no"] == "int"
     assert sorted((r.file_id, r.line_no, r.reasons) for r in held_back.collect()) == [
         (1, 3, ["rule:order_value_range"]), (2, 2, ["value_error"])]
+
+
+def test_a_load_stores_records_without_their_lines(spark):
+    assert "line" not in I.prepare(load_tables(spark, build_folder(spark))).recs.columns
