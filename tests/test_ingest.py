@@ -175,3 +175,9 @@ def test_refused_records_and_failed_files(spark):
 
 def test_a_load_stores_records_without_their_lines(spark):
     assert "line" not in I.prepare(load_tables(spark, build_folder(spark))).recs.columns
+
+
+def test_a_load_merges_once(spark):
+    result = I.load(load_tables(spark, build_folder(spark)))
+    for table in (result.orders, result.ratings):
+        assert "max_by" not in table._jdf.queryExecution().optimizedPlan().toString()
