@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 import pytest
@@ -150,3 +151,27 @@ def test_csv_scan_matches_sequential_parser(spark, folder):
 def test_endless_durations_do_not_stop_a_job(spark):
     frame = spark.createDataFrame([("999999999999999999:00",), ("1:30",)], "c string")
     assert [r.v.value for r in frame.select(C.duration_struct(F.col("c")).alias("v")).collect()] == [None, 90]
+
+
+def test_usual_spellings_are_read_like_others_of_the_same_value(spark):
+    cases = [(C.PLAIN_NUMBER, C.clean_number, "12.50", "£12.50"), (C.PLAIN_ISO, C.free_timestamp, "2024-02-29T10:05:09Z", "2024-02-29T10:05:09+00:00"),
+             (C.PLAIN_US, C.free_timestamp, "2/29/2024 9:05", "02/29/2024 09:05:00"), (C.PLAIN_CLOCK, C.duration_struct, "01:07:30", "1:7:30"),
+             (C.PLAIN_UK, C.uk_timestamp_struct, "05/10/2024 03:36:17", "5/10/2024 3:36:17"), (C.PLAIN_MINUTES, C.duration_struct, "4.5", "+4.5")]
+    for pattern, rule, usual, other in cases:
+        cells = spark.createDataFrame([(usual,), (other,)], "c string")
+        (plain, value), (full, same) = cells.select(F.col("c").rlike(pattern), rule(F.col("c"))).collect()
+        assert (plain, full) == (True, False) and value == same is not None
+
+
+def test_files_are_hashed_across_batches_and_copied_lines_once(spark):
+    """Made-up files, read two lines at a time; one line is there twice."""
+    texts = {1: ["a", "", "é,b", "c", "d"], 2: ["x"], 3: ["y", "z"]}
+    rows = [(f, n + 1, line) for f, lines in texts.items() for n, line in enumerate(lines)] + [(1, 4, "c")]
+    files = spark.createDataFrame([(f,) for f in (1, 2, 3, 4)], "file_id long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        got = X.file_fingerprint(files, spark.createDataFrame(rows, "file_id long, line_no int, line string").coalesce(1)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {tuple(r) for r in got} == {(f, hashlib.sha256("".join(t + "\n" for t in texts.get(f, [])).encode()).hexdigest(), len(texts.get(f, [])))
+                                       for f in (1, 2, 3, 4)}

@@ -181,3 +181,8 @@ def test_a_load_merges_once(spark):
     result = I.load(load_tables(spark, build_folder(spark)))
     for table in (result.orders, result.ratings):
         assert "max_by" not in table._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_load_stores_the_rules_that_records_break(spark):
+    """They are read several times, and cost much to work out."""
+    assert "broken" in I.prepare(load_tables(spark, build_folder(spark))).recs.columns
