@@ -175,3 +175,17 @@ def test_files_are_hashed_across_batches_and_copied_lines_once(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert {tuple(r) for r in got} == {(f, hashlib.sha256("".join(t + "\n" for t in texts.get(f, [])).encode()).hexdigest(), len(texts.get(f, [])))
                                        for f in (1, 2, 3, 4)}
+
+
+def test_lines_in_any_order_give_the_hash_of_the_file_and_travel_compressed(spark):
+    """Made-up files with long lines; the lines lie in order, mixed over all partitions, or overlap in copied stretches."""
+    texts = {f: [f"{n},restaurant é {n % 7},order {n * f}" * 3 for n in range(1, 400)] for f in (1, 2)}
+    rows = [(f, n + 1, line) for f, lines in texts.items() for n, line in enumerate(lines)]
+    files = spark.createDataFrame([(f,) for f in texts], "file_id long")
+    lines = spark.createDataFrame(rows, "file_id long, line_no int, line string")
+    expected = {(f, hashlib.sha256("".join(t + "\n" for t in ls).encode()).hexdigest(), len(ls)) for f, ls in texts.items()}
+    overlapping = lines.where("line_no < 250").coalesce(1).unionByName(lines.where("line_no > 100").coalesce(1)).unionByName(lines.where("line_no = 120"))
+    for given in (lines.coalesce(1), lines.repartition(5, "line"), overlapping):
+        assert {tuple(r) for r in X.file_fingerprint(files, given).collect()} == expected
+    runs = lines.coalesce(1).mapInArrow(X._pack_runs, X.RUNS_DDL).collect()
+    assert len(runs) == 2 and sum(len(r.packed) for r in runs) < sum(len(line) for _, _, line in rows) / 4
