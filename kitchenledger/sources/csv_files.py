@@ -1,8 +1,9 @@
 """A folder of CSV files as export files, numbered lines and fingerprints.
 
-Spark reads the files in splits at line feeds. The pieces of a file then pass
+Spark reads the files in splits at line feeds. The pieces of a file pass
 through one task in order, which hashes the raw bytes and numbers the lines,
-and holds one piece at a time.
+and holds one piece at a time. That is the task that reads the file, unless the
+file is so large that several tasks read it; only then its pieces are shuffled.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +75,17 @@ def _natural(name: str) -> list:
     return [(0, int(part), "") if part.isdigit() else (1, 0, part) for part in re.split("([0-9]+)", name) if part]
 
 
+def _pieces_in_order(spark: SparkSession, folder: str, pattern: str) -> tuple[DataFrame, DataFrame]:
+    """file_name, file_size and value of every piece: those of files that one task reads whole, and those of larger files."""
+    pieces = (spark.read.option("lineSep", "\n").option("pathGlobFilter", pattern).text(folder)
+              .select("_metadata.file_name", "_metadata.file_size", F.col("value").cast("binary").alias("value"),
+                      F.col("_metadata.file_block_start").alias("block"), F.col("_metadata.file_block_length").alias("length"),
+                      F.monotonically_increasing_id().alias("place")))
+    whole = F.col("length") == F.col("file_size")
+    shuffled = pieces.where(~whole).repartition("file_name").sortWithinPartitions("file_name", "block", "place")
+    return tuple(part.select("file_name", "file_size", "value") for part in (pieces.where(whole), shuffled))
+
+
 def read_csv_folder(spark: SparkSession, folder: str, pattern: str = "*.csv",
                     requested: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The UTF-8 files of a folder as the tables ``export_files``, ``export_lines`` and stored fingerprints.
@@ -92,11 +105,8 @@ def read_csv_folder(spark: SparkSession, folder: str, pattern: str = "*.csv",
         files = files.join(requested.select("file_name", "requested_layout"), "file_name", "left")
     files = materialize(files.withColumn("received_at", F.localtimestamp()), "csv-files")
 
-    pieces = (spark.read.option("lineSep", "\n").option("pathGlobFilter", pattern).text(folder)
-              .select("_metadata.file_name", "_metadata.file_size", F.col("value").cast("binary").alias("value"),
-                      F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")))
-    numbered = materialize(pieces.repartition("file_name").sortWithinPartitions("file_name", "block", "place")
-                           .select("file_name", "file_size", "value").mapInArrow(_number_lines, _NUMBERED), "csv-lines")
+    numbered = materialize(reduce(DataFrame.unionByName, (
+        pieces.mapInArrow(_number_lines, _NUMBERED) for pieces in _pieces_in_order(spark, folder, pattern))), "csv-lines", compression="zstd")
     known = numbered.join(files.select("file_id", "file_name"), "file_name")
     lines = known.where("line_no IS NOT NULL").select("file_id", "line_no", "line")
     found = known.groupBy("file_id").agg(F.max("file_hash").alias("file_hash"), F.count("line_no").alias("line_count"),

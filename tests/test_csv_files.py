@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kitchenledger import jobs
-from kitchenledger.sources.csv_files import read_csv_folder
+from kitchenledger.sources.csv_files import _pieces_in_order, read_csv_folder
 from test_ingest import FILES, build_folder
 
 
@@ -45,6 +45,20 @@ def test_lines_and_hashes_of_any_bytes(spark, tmp_path):
         name: (hashlib.sha256(data).hexdigest(), len(plain_lines(data))) for name, data in files.items()}
 
 
+def test_only_files_that_several_tasks_read_are_shuffled(spark, tmp_path):
+    (tmp_path / "small.csv").write_bytes(b"a\nb\n")
+    (tmp_path / "large.csv").write_bytes(b"some,cells\n" * 5)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20")
+    try:
+        whole, shuffled = _pieces_in_order(spark, str(tmp_path), "*.csv")
+        assert [(r.file_name, bytes(r.value)) for r in whole.collect()] == [("small.csv", b"a"), ("small.csv", b"b")]
+        assert [r.file_name for r in shuffled.collect()] == ["large.csv"] * 5
+        assert "Exchange" not in whole._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_line_ends_do_not_change_what_loads(spark, tmp_path, line_end):
     for file_id, lines in FILES.items():
